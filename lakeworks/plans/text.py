@@ -183,9 +183,10 @@ def approximate_nearest_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One embedding per labelled sample text (offline hashing encoder)."""
+    """One embedding per labelled sample text (offline TF-IDF encoder fitted on the samples)."""
     samples = read_table(spark, data_dir, "labelled_emails")
-    return retrieval.embed_text(samples, "text").select("file_name", "embedding")
+    encoder = retrieval.HashedTfidfEncoder().fit(samples, "text")
+    return encoder.transform(samples, "text").select("file_name", "embedding")
 
 
 def _chunk_rows(df: DataFrame, filename: str, text_col: str) -> DataFrame:
@@ -193,28 +194,36 @@ def _chunk_rows(df: DataFrame, filename: str, text_col: str) -> DataFrame:
     return chunks.withColumn("filename", F.col(filename)).withColumn("offset", F.col("offset").cast("int"))
 
 
-def build_index(samples: DataFrame, guidelines: DataFrame) -> DataFrame:
-    """Retrieval index rows: labelled sample body chunks and unlabelled guideline chunks.
-
-    ``id`` is a hash of filename and offset, stable across runs.
-    """
+def index_rows(samples: DataFrame, guidelines: DataFrame) -> DataFrame:
+    """Retrieval index rows before embedding: labelled sample body chunks and
+    unlabelled guideline chunks. ``id`` is a hash of filename and offset, stable
+    across runs."""
     parsed = text.parse_labelled(samples)
     sample_rows = _chunk_rows(parsed, "file_name", "body").select(
         "filename", "offset", "document", "category", "subcategory", "mainask")
     guide_rows = _chunk_rows(text.guideline_text(guidelines), "doc_name", "guideline").select(
         "filename", "offset", "document")
     rows = sample_rows.unionByName(guide_rows, allowMissingColumns=True)
-    rows = rows.withColumn("id", F.substring(
+    return rows.withColumn("id", F.substring(
         F.sha2(F.concat_ws("#", F.col("filename"), F.col("offset").cast("string")), 256), 1, 32))
-    embedded = retrieval.embed_text(rows, "document")
-    return embedded.select("id", "filename", "offset", "document", "embedding",
-                           "category", "subcategory", "mainask")
+
+
+def build_index(samples: DataFrame, guidelines: DataFrame,
+                encoder: retrieval.HashedTfidfEncoder | None = None
+                ) -> tuple[DataFrame, retrieval.HashedTfidfEncoder]:
+    """Embedded index rows and the encoder (fitted on the index documents unless given)."""
+    rows = index_rows(samples, guidelines)
+    if encoder is None:
+        encoder = retrieval.HashedTfidfEncoder().fit(rows, "document")
+    embedded = encoder.transform(rows, "document")
+    return (embedded.select("id", "filename", "offset", "document", "embedding",
+                            "category", "subcategory", "mainask"), encoder)
 
 
 def triage_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the retrieval index of labelled samples and guidelines."""
-    index = build_index(read_table(spark, data_dir, "labelled_emails"),
-                        read_table(spark, data_dir, "guideline_docs"))
+    index, _ = build_index(read_table(spark, data_dir, "labelled_emails"),
+                           read_table(spark, data_dir, "guideline_docs"))
     name = f"{run_namespace(spark, 'triage')}.triage_index"
     copy_table(spark, index, name)
     return spark.table(name)
