@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.operators.text import label_value, parse_labelled
+from lakeworks.session import cut_lineage
 
 
 def fold_of(key: str, folds: int) -> F.Column:
@@ -46,7 +47,9 @@ def cross_validated_predictions(samples: DataFrame, key: str = "file_name", fold
     from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 
-    data = terms(samples, "body").withColumn("_fold", fold_of(key, folds))
+    # Every fold fits three stages on these rows; materialise them once in the
+    # checkpoint folder instead of re-tokenising the texts for every fit.
+    data = cut_lineage(terms(samples, "body").withColumn("_fold", fold_of(key, folds)))
     out = None
     for f in range(folds):
         train = data.filter(F.col("_fold") != f)

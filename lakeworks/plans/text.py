@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakeworks.operators import lookups, retrieval, text
 from lakeworks.operators.tables import copy_table
 from lakeworks.plans.common import read_table
-from lakeworks.session import run_dir, run_namespace
+from lakeworks.session import cut_lineage, run_dir, run_namespace
 
 CHUNK_SIZE = 512
 CHUNK_OVERLAP = 100
@@ -211,8 +211,11 @@ def index_rows(samples: DataFrame, guidelines: DataFrame) -> DataFrame:
 def build_index(samples: DataFrame, guidelines: DataFrame,
                 encoder: retrieval.HashedTfidfEncoder | None = None
                 ) -> tuple[DataFrame, retrieval.HashedTfidfEncoder]:
-    """Embedded index rows and the encoder (fitted on the index documents unless given)."""
-    rows = index_rows(samples, guidelines)
+    """Embedded index rows and the encoder (fitted on the index documents unless given).
+
+    The chunk rows are materialised once, since fitting and encoding both read them.
+    """
+    rows = cut_lineage(index_rows(samples, guidelines))
     if encoder is None:
         encoder = retrieval.HashedTfidfEncoder().fit(rows, "document")
     embedded = encoder.transform(rows, "document")

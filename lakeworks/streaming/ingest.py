@@ -74,7 +74,9 @@ def validate_people(messages: DataFrame, payload: str = "payload",
     missing = [c for c in required if c not in schema.names]
     if missing:
         raise ValueError(f"required columns missing from the target schema: {missing}")
-    v = json_payload(payload)
+    # Parse each payload once; every check below reads the parsed value.
+    messages = messages.withColumn("_v", json_payload(payload))
+    v = F.col("_v")
     parsed = v.isNotNull()
     id_missing = parsed & is_absent_or_null(v, "$.id")
     id_bad = parsed & ~id_missing & ~is_json_integer(v, "$.id")
@@ -91,12 +93,13 @@ def validate_people(messages: DataFrame, payload: str = "payload",
         "name": F.when(parsed, F.try_variant_get(v, "$.name", "string")),
         "age": F.when(parsed & ~age_bad, F.try_variant_get(v, "$.age", "int")),
         "reasons": reasons,
-    }).withColumn("valid", F.size("reasons") == 0)
+    }).withColumn("valid", F.size("reasons") == 0).drop("_v")
 
 
 def shape_people(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """People message to person row: integer id and age, string name, else NULL."""
-    v = json_payload(payload)
+    messages = messages.withColumn("_v", json_payload(payload))
+    v = F.col("_v")
     return messages.select(
         "msg_offset",
         F.when(is_json_integer(v, "$.id"), F.try_variant_get(v, "$.id", "bigint")).alias("id"),
@@ -111,7 +114,8 @@ def validate_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
     that is not an ISO-8601 timestamp), 'missing_event_type', 'missing_user_id'
     (absent, null or not an integer). Typed fields are NULL on rejected rows.
     """
-    v = json_payload(payload)
+    messages = messages.withColumn("_v", json_payload(payload))
+    v = F.col("_v")
     ts_text = F.try_variant_get(v, "$.timestamp", "string")
     ts = F.try_to_timestamp(ts_text)
     reason = (F.when(v.isNull(), F.lit("unparsable"))

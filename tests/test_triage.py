@@ -109,3 +109,24 @@ def test_rag_votes_match_subjects(spark, mid_dir):
     scored = [r for r in out if r.category]
     right = sum(f"({r.category})" in subjects[r.msg_id] for r in scored)
     assert right / len(out) >= 0.8
+
+
+def test_attachment_branches(spark):
+    # A made-up multipart message: known type, unknown type, nameless part, failing extractor.
+    def part(ctype, name, body):
+        disp = f'attachment; filename="{name}"' if name else "attachment"
+        return (f"--b\r\nContent-Type: {ctype}\r\nContent-Disposition: {disp}\r\n\r\n{body}\r\n").encode()
+    raw = (b"Subject: files\r\nMIME-Version: 1.0\r\nContent-Type: multipart/mixed; boundary=\"b\"\r\n\r\n"
+           b"--b\r\nContent-Type: text/plain\r\n\r\nsee attached\r\n"
+           + part("text/csv", "a.csv", "x,y") + part("application/zip", "b.zip", "zz")
+           + part("application/octet-stream", None, "??") + part("application/pdf", "c.pdf", "nope")
+           + b"--b--\r\n")
+    df = spark.createDataFrame([(1, raw)], "msg_id bigint, raw binary")
+    extractors = {"text/csv": lambda b: b.decode() + "\n", **documents.DEFAULT_EXTRACTORS}
+    from lakeworks.operators import text
+    rows = {r.filename: r.text for r in text.attachment_text(df, extractors).collect()}
+    marker = text.ATTACHMENT_MARKER
+    assert rows == {"a.csv": f"{marker}\nx,y\n", "b.zip": f"{marker}\nAttachment: b.zip\n",
+                    "c.pdf": f"{marker}\nError processing attachment c.pdf: not a PDF document\n"}
+    whole = text.email_text(df, extractors=extractors).first().text
+    assert whole.startswith("Subject: files\nsee attached\n" + marker + "\nx,y\n")
