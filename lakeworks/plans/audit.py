@@ -156,3 +156,54 @@ WHERE resource.labels.bucket_name = 'lake-raw-landing'
 ORDER BY "timestamp" DESC, insertId ASC
 LIMIT 100
 """
+
+
+def principal_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storage calls per principal, bucket and hour with counts per operation."""
+    return audit.principal_activity(read_table(spark, data_dir, "audit_entries"))
+
+
+PRINCIPAL_HOURLY_ACTIVITY_SQL = """
+WITH c AS (
+  SELECT protoPayload.authenticationInfo.principalEmail AS principal_email,
+         resource.labels.bucket_name AS bucket_name,
+         date_trunc('hour', "timestamp") AS hour,
+         CASE WHEN protoPayload.methodName LIKE '%insert%' THEN 'WRITE'
+              WHEN protoPayload.methodName LIKE '%delete%' THEN 'DELETE'
+              WHEN protoPayload.methodName LIKE '%get%' THEN 'READ'
+              ELSE 'UNKNOWN' END AS op
+  FROM audit_entries
+  WHERE resource.type = 'storage_bucket' AND protoPayload.methodName IS NOT NULL)
+SELECT principal_email, bucket_name, hour, count(*) AS calls,
+       count(*) FILTER (WHERE op = 'WRITE') AS "write",
+       count(*) FILTER (WHERE op = 'DELETE') AS "delete",
+       count(*) FILTER (WHERE op = 'READ') AS "read",
+       count(*) FILTER (WHERE op = 'UNKNOWN') AS "unknown"
+FROM c GROUP BY ALL
+"""
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries per bucket and event day, how many arrived over an hour late, and the worst delay."""
+    return audit.late_arrivals(read_table(spark, data_dir, "audit_entries"), timedelta(hours=1))
+
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT resource.labels.bucket_name AS bucket_name,
+       CAST(timezone('UTC', "timestamp") AS DATE) AS event_date,
+       count(*) AS entries,
+       count(*) FILTER (WHERE epoch_us(receiveTimestamp) - epoch_us("timestamp") > 3600000000) AS late_entries,
+       max(epoch_us(receiveTimestamp) - epoch_us("timestamp")) / 1000000.0 AS max_delay_seconds
+FROM audit_entries GROUP BY ALL
+"""
+
+
+def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit entries delivered more than once, with their number of copies."""
+    return audit.repeated_deliveries(read_table(spark, data_dir, "audit_entries"))
+
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+SELECT insertId, count(*) AS copies, first(resource.labels.bucket_name) AS bucket_name
+FROM audit_entries GROUP BY insertId HAVING count(*) > 1
+"""
