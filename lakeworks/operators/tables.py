@@ -192,3 +192,31 @@ def partitioned_load(df: DataFrame, name: str, by: str) -> DataFrame:
     out.write.mode("errorifexists").format("parquet").partitionBy(by).saveAsTable(name)
     table = df.sparkSession.table(name)
     return table.groupBy(by).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def validate_rows(df: DataFrame, schema: T.StructType,
+                  required: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split rows into (good, bad) against a target schema.
+
+    Every target column must exist in ``df`` (else ``ValueError``). Values are
+    cast with ``try_cast``; a bad row has a NULL required value or a value that
+    does not cast, and carries a ``reasons`` array such as 'id_missing' or
+    'age_not_castable'. Good rows come back cast to the target types.
+    """
+    absent = [f.name for f in schema.fields if f.name not in df.columns]
+    if absent:
+        raise ValueError(f"columns missing from the input: {absent}")
+    must = set(required if required is not None else [f.name for f in schema.fields if not f.nullable])
+    checks, cast_cols = [], []
+    for f in schema.fields:
+        src = F.col(f"`{f.name}`")
+        cast = src.try_cast(f.dataType)
+        cast_cols.append(cast.alias(f.name))
+        if f.name in must:
+            checks.append(F.when(src.isNull(), F.lit(f"{f.name}_missing")))
+        checks.append(F.when(src.isNotNull() & cast.isNull(), F.lit(f"{f.name}_not_castable")))
+    reasons = F.filter(F.array(*checks), lambda r: r.isNotNull())
+    checked = df.select(*cast_cols, reasons.alias("reasons"))
+    good = checked.filter(F.size("reasons") == 0).drop("reasons")
+    bad = df.select("*", reasons.alias("reasons")).filter(F.size("reasons") > 0)
+    return good, bad

@@ -79,3 +79,9 @@ def partition_stats(table: DataFrame, partition_cols: list[str]) -> DataFrame:
     return (table.groupBy(*partition_cols)
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_distinct(F.col("_metadata.file_path")).alias("files")))
+
+
+def read_modified_since(table: DataFrame, since: datetime) -> DataFrame:
+    """Rows stored in data files modified strictly after ``since`` (for tables without load
+    stamps); the condition is on file metadata, so older files are skipped whole."""
+    return table.filter(F.col("_metadata.file_modification_time") > F.lit(since))

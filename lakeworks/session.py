@@ -98,3 +98,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("lakeworks", os.path.relpath(full, root)))
     sc.addPyFile(path)
     _SHIPPED.add(app)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Hash-repartition ``df`` when it has fewer partitions than the cluster has cores.
+
+    Used before per-row Python work: an input file that is one row group
+    reads as one task, which would leave every other core idle. Inputs that
+    already have enough partitions pass through without a shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

@@ -151,7 +151,14 @@ def _open_file(path: str):
     return filesystem.open_input_file(inner)
 
 
-def record_schema(fields: list[tuple[str, str]], name: str = "ParquetSchema") -> str:
-    """Assemble (field_name, avro_type JSON) pairs into one Avro-style record schema."""
-    return json.dumps({"type": "record", "name": name,
-                       "fields": [{"name": n, "type": json.loads(t)} for n, t in fields]})
+def record_schemas(columns: DataFrame, name: str = "ParquetSchema") -> DataFrame:
+    """(path, schema_json): one Avro-style record schema per file from ``parquet_schema_census`` rows.
+
+    Fields keep file column order. Grouping is per file, and a file has as many
+    rows as it has top-level columns.
+    """
+    fields = F.sort_array(F.collect_list(F.struct("position", "field_name", "avro_type")))
+    as_json = F.transform(fields, lambda f: F.struct(f.field_name.alias("name"),
+                                                    F.parse_json(f.avro_type).alias("type")))
+    record = F.struct(F.lit("record").alias("type"), F.lit(name).alias("name"), as_json.alias("fields"))
+    return columns.groupBy("path").agg(F.to_json(record).alias("schema_json"))

@@ -37,6 +37,11 @@ def read_table_stream(spark: SparkSession, folder: str, file_glob: str, schema:
     return reader.parquet(folder)
 
 
+def stream_project(stream: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
+    """Shape a stream to a table's columns: one named expression per target column."""
+    return stream.select(*[e.alias(n) for n, e in exprs.items()])
+
+
 def json_payload(c: Column | str) -> Column:
     """The payload as a VARIANT when it is a JSON object, else NULL."""
     v = F.try_parse_json(F.col(c) if isinstance(c, str) else c)

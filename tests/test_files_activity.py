@@ -99,3 +99,26 @@ def test_jdbc_split_read_keeps_every_row(spark):
     got = jdbc.scan_query(spark, url, "SELECT N, G FROM nums", partition_column="N", num_partitions=5)
     assert got.rdd.getNumPartitions() == 5
     assert got.count() == 1001 and got.select("N").distinct().count() == 1001
+
+
+def test_record_schema_per_file(spark, small_dir):
+    import json
+    listing = census.list_files(spark, small_dir, ".parquet", recursive=False).withColumn("table_name", F.lit("t"))
+    rows = census.record_schemas(census.parquet_schema_census(listing)).collect()
+    by_file = {r.path.rsplit("/", 1)[-1]: json.loads(r.schema_json) for r in rows}
+    users = by_file["user_profiles.parquet"]
+    assert users["type"] == "record" and users["name"] == "ParquetSchema"
+    assert [f["name"] for f in users["fields"]][:3] == ["user_id", "name", "age"]
+    assert users["fields"][7]["type"] == {"type": "int", "logicalType": "date"}
+
+
+def test_corpus_and_text_round_trip(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "one.txt").write_text("first\nsecond\n")
+    (tmp_path / "two.txt").write_text("")
+    (tmp_path / "skip.md").write_text("no")
+    got = {r.path.rsplit("/", 1)[-1]: r.text for r in files.scan_corpus(spark, str(tmp_path)).collect()}
+    assert got == {"one.txt": "first\nsecond\n", "two.txt": ""}
+    lines = spark.createDataFrame([("x: 1",), ("y: 2",)], "value string")
+    files.write_text(lines, str(tmp_path / "out"))
+    assert sorted(r.value for r in files.scan_text(spark, str(tmp_path / "out")).collect()) == ["x: 1", "y: 2"]
