@@ -118,7 +118,7 @@ def test_corpus_and_text_round_trip(spark, tmp_path):
     (tmp_path / "two.txt").write_text("")
     (tmp_path / "skip.md").write_text("no")
     got = {r.path.rsplit("/", 1)[-1]: r.text for r in files.scan_corpus(spark, str(tmp_path)).collect()}
-    assert got == {"one.txt": "first\nsecond\n", "two.txt": ""}
+    assert got == {"one.txt": "first\nsecond\n"}
     lines = spark.createDataFrame([("x: 1",), ("y: 2",)], "value string")
     files.write_text(lines, str(tmp_path / "out"))
     assert sorted(r.value for r in files.scan_text(spark, str(tmp_path / "out")).collect()) == ["x: 1", "y: 2"]
