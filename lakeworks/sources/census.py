@@ -37,12 +37,16 @@ def _open(path: str):
     return filesystem.open_input_stream(inner)
 
 
+class _Truncated(ValueError):
+    pass
+
+
 def _read_long(buf, pos: int) -> tuple[int, int]:
     # Avro long: zig-zag encoded variable-length integer.
     shift = result = 0
     while True:
         if pos >= len(buf):
-            raise ValueError("truncated Avro header")
+            raise _Truncated("truncated Avro header")
         b = buf[pos]
         pos += 1
         result |= (b & 0x7F) << shift
@@ -72,14 +76,27 @@ def avro_header_metadata(head: bytes) -> dict[str, bytes]:
             meta[key] = bytes(head[pos:pos + vlen])
             pos += vlen
             if pos > len(head):
-                raise ValueError("truncated Avro header")
+                raise _Truncated("truncated Avro header")
 
 
-def avro_writer_schema(path: str, max_header: int = 1 << 20) -> str:
-    """Writer schema text from an Avro file's header, reading at most ``max_header`` bytes."""
+def avro_writer_schema(path: str, first_read: int = 1 << 16) -> str:
+    """Writer schema text from an Avro file's header.
+
+    Reads ``first_read`` bytes and, while the metadata map runs past what has
+    been read, doubles the read; the data blocks after the header are never read.
+    """
     with _open(path) as f:
-        head = f.read(max_header)
-    return avro_header_metadata(head)["avro.schema"].decode("utf-8")
+        head = f.read(first_read)
+        size = first_read
+        while True:
+            try:
+                return avro_header_metadata(head)["avro.schema"].decode("utf-8")
+            except _Truncated:
+                more = f.read(size)
+                if not more:
+                    raise ValueError("Avro header ends before its metadata")
+                head += more
+                size *= 2
 
 
 def avro_schema_census(spark: SparkSession, root: str) -> DataFrame:

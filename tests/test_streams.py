@@ -94,3 +94,37 @@ def test_missing_required_column_fails(spark):
     df = spark.createDataFrame([(1, "{}")], "msg_offset bigint, payload string")
     with pytest.raises(ValueError):
         ingest.validate_people(df, schema=T.StructType([T.StructField("name", T.StringType())]))
+
+
+def _expected_event(payload):
+    import json
+    from datetime import datetime
+    try:
+        obj = json.loads(payload)
+    except (ValueError, TypeError):
+        return "unparsable"
+    if not isinstance(obj, dict):
+        return "unparsable"
+    ts = obj.get("timestamp")
+    if ts is None:
+        return "missing_timestamp"
+    try:
+        datetime.fromisoformat(str(ts))
+    except ValueError:
+        return "bad_timestamp"
+    if obj.get("event_type") is None:
+        return "missing_event_type"
+    uid = obj.get("user_id")
+    if not isinstance(uid, int) or isinstance(uid, bool):
+        return "missing_user_id"
+    return None
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_events_against_python_rules(spark, request, which):
+    from lakeworks.plans.common import read_table
+    data_dir = request.getfixturevalue(which)
+    msgs = read_table(spark, data_dir, "ingest_messages").filter(F.col("topic") == "events")
+    want = {r.msg_offset: _expected_event(r.payload) for r in msgs.collect()}
+    got = {r.msg_offset: r.reason for r in streams.json_stream_ingest(spark, data_dir).collect()}
+    assert got == want
