@@ -10,6 +10,8 @@ vocabulary shipped to the executors is capped at ``vocab_size`` terms.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,13 +52,12 @@ def cross_validated_predictions(samples: DataFrame, key: str = "file_name", fold
     # Every fold fits three stages on these rows; materialise them once in the
     # checkpoint folder instead of re-tokenising the texts for every fit.
     data = cut_lineage(terms(samples, "body").withColumn("_fold", fold_of(key, folds)))
-    out = None
-    for f in range(folds):
+
+    def fit_fold(f: int) -> DataFrame:
         train = data.filter(F.col("_fold") != f)
         test = data.filter(F.col("_fold") == f)
-        indexer = StringIndexer(inputCol="label", outputCol="_y", handleInvalid="keep")
         pipeline = Pipeline(stages=[
-            indexer,
+            StringIndexer(inputCol="label", outputCol="_y", handleInvalid="keep"),
             CountVectorizer(inputCol="_terms", outputCol="features", minDF=min_df, vocabSize=vocab_size),
             NaiveBayes(featuresCol="features", labelCol="_y", smoothing=smoothing, modelType="multinomial",
                        predictionCol="_pred"),
@@ -64,6 +65,13 @@ def cross_validated_predictions(samples: DataFrame, key: str = "file_name", fold
         model = pipeline.fit(train)
         labels = model.stages[0].labelsArray[0]
         decoded = IndexToString(inputCol="_pred", outputCol="predicted", labels=list(labels))
-        pred = decoded.transform(model.transform(test)).select(key, "label", "predicted")
-        out = pred if out is None else out.unionByName(pred)
+        return decoded.transform(model.transform(test)).select(key, "label", "predicted")
+
+    # The folds are independent small fits; submitting them from parallel
+    # threads lets Spark schedule their jobs side by side.
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        preds = list(pool.map(fit_fold, range(folds)))
+    out = preds[0]
+    for p in preds[1:]:
+        out = out.unionByName(p)
     return out
