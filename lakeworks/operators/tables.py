@@ -67,13 +67,28 @@ def append_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
                  comments: Mapping[str, str] | None = None) -> None:
     """Create the table from ``df``'s schema if absent, then append by column name.
 
-    Duplicates are kept. Rows are rebalanced on the partition columns first so
-    each partition gets a few well-sized files; AQE splits a partition that is
-    much larger than the rest instead of sending it to one task.
+    Duplicates are kept. A new table is created by its first write (one job);
+    an existing table keeps its partitioning. Rows are rebalanced on the
+    partition columns first so each partition gets a few well-sized files; AQE
+    splits a partition that is much larger than the rest instead of sending it
+    to one task.
     """
     spark = df.sparkSession
     if not table_exists(spark, name):
-        create_table(spark, name, df.schema, partition_by, location, properties, comments)
+        if "." in name:
+            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(name.rsplit('.', 1)[0])}")
+        out = df.hint("rebalance", *partition_by) if partition_by else df
+        writer = out.write.mode("errorifexists").format("parquet").partitionBy(*partition_by)
+        if location:
+            writer = writer.option("path", location)
+        writer.saveAsTable(name)
+        if properties:
+            pairs = ", ".join(f"'{k}'='{v}'" for k, v in properties.items())
+            spark.sql(f"ALTER TABLE {quote_name(name)} SET TBLPROPERTIES ({pairs})")
+        for column, text in (comments or {}).items():
+            spark.sql(f"ALTER TABLE {quote_name(name)} ALTER COLUMN `{column}` COMMENT "
+                      "'" + text.replace("'", "\\'") + "'")
+        return
     parts = partition_columns(spark, name)
     target_cols = spark.table(name).columns
     out = df.select(*[c for c in target_cols if c in df.columns])
