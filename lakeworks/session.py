@@ -8,7 +8,6 @@ shared by every executor, so a lost executor never takes job state with it.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 import zipfile
 
@@ -81,22 +80,34 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``lakeworks`` importable in the Python workers of this application.
 
     Operators that run Python on the executors call this first. The package is
-    zipped once per application and distributed with ``addPyFile``.
+    zipped once per application into the shared folder and distributed with
+    ``addPyFile``.
     """
+    import hashlib
+    import io
+
+    from pyarrow import fs
+
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    fd, path = tempfile.mkstemp(prefix="lakeworks-", suffix=".zip")
-    os.close(fd)
-    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(root):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in sorted(os.walk(root)):
+            for name in sorted(files):
+                if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.join("lakeworks", os.path.relpath(full, root)))
-    sc.addPyFile(path)
+    data = buf.getvalue()
+    target = f"{shared_dir(spark)}/lakeworks/pkg-{hashlib.sha256(data).hexdigest()[:16]}-{app}.zip"
+    filesystem, inner = fs.FileSystem.from_uri(target if "://" in target or target.startswith("file:")
+                                               else "file://" + os.path.abspath(target))
+    filesystem.create_dir(inner.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(inner) as out:
+        out.write(data)
+    sc.addPyFile(target)
     _SHIPPED.add(app)
 
 

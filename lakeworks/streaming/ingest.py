@@ -29,8 +29,12 @@ INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def read_table_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files in ``folder`` matching ``file_glob``, oldest first."""
+                      max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """Stream the Parquet files in ``folder`` matching ``file_glob``, oldest first.
+
+    A backlog is cut into micro-batches of at most ``max_files_per_trigger``
+    files, also under ``availableNow``, so catching up never builds one huge batch.
+    """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -123,3 +123,21 @@ def test_index_ids_stable_and_distinct(spark, small_dir):
     assert len({r.id for r in rows}) == len(rows)
     assert all(len(r.embedding) == len(rows[0].embedding) for r in rows)
     assert all(r.category is None for r in rows if not r.filename.startswith("samples"))
+
+
+def test_hot_group_is_split_into_bounded_blocks(spark):
+    # One group holds most rows; with small blocks it must spread over many cogroups
+    # and still give the exact answer.
+    import numpy as np
+    rng = np.random.default_rng(7)
+    rows = [(i, "hot" if i % 10 else f"cold{i}", rng.standard_normal(3).tolist()) for i in range(300)]
+    df = spark.createDataFrame(rows, "id bigint, g string, v array<double>")
+    vec = df.select(F.col("id").alias("_id"), F.col("v").alias("_vec"), "g")
+    cands = retrieval.blocked_topk(vec, 2, ["g"], query_rows=32, cand_rows=40)
+    got = {(r.query_id, r.rank): r.neighbor_id for r in retrieval.keep_topk(cands, 2).collect()}
+    hot = [(i, np.array(v)) for i, g, v in rows if g == "hot"]
+    for qi, qv in hot[:20]:
+        d = sorted((float(((qv - cv) ** 2).sum()), ci) for ci, cv in hot if ci != qi)
+        assert [got[(qi, 1)], got[(qi, 2)]] == [d[0][1], d[1][1]]
+    plan = cands._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInPandas" in plan
