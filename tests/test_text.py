@@ -141,3 +141,10 @@ def test_hot_group_is_split_into_bounded_blocks(spark):
         assert [got[(qi, 1)], got[(qi, 2)]] == [d[0][1], d[1][1]]
     plan = cands._jdf.queryExecution().optimizedPlan().toString()
     assert "FlatMapCoGroupsInPandas" in plan
+
+
+def test_eight_bit_subject_uses_message_charset(spark):
+    # Made-up message with a raw Latin-1 subject.
+    raw = b"Subject: r\xe9sum\xe9\r\nContent-Type: text/plain; charset=iso-8859-1\r\n\r\ncaf\xe9"
+    df = spark.createDataFrame([(1, raw)], "msg_id bigint, raw binary")
+    assert text.email_text(df).first().text == "Subject: résumé\ncafé"
