@@ -71,7 +71,11 @@ def mask_by_policy(df: DataFrame, tags: Mapping[str, str], rules: Mapping[str, s
 
 
 def encrypt_paths(df: DataFrame, paths: Sequence[str], key: bytes) -> DataFrame:
-    """AES-GCM ciphertext (random nonce) of each listed leaf's text form; NULL stays NULL."""
+    """AES-GCM ciphertext (random nonce) of each listed leaf's text form; NULL stays NULL.
+
+    The key travels in the query plan as a literal; take it from a secret store
+    at run time and keep plan logging off where that matters.
+    """
     k = F.lit(key)
     return transform_paths(df, paths, lambda c: F.aes_encrypt(c, k, F.lit("GCM")), text_first=True)
 

@@ -101,3 +101,22 @@ def test_auditor_sees_clear(spark, small_dir):
     users = read_table(spark, small_dir, "user_profiles")
     out = protect.mask_by_policy(users, jobs.USER_TAGS, jobs.TAG_RULES, jobs.CLEARED, "auditor")
     assert spark_rows(out) == spark_rows(users)
+
+
+def test_encrypted_table_holds_no_plaintext(spark, small_dir):
+    from lakeworks.operators import tables
+    from lakeworks.session import run_namespace
+    students = read_table(spark, small_dir, "student_records")
+    key = os.urandom(32)
+    enc = protect.encrypt_paths(students, [jobs.ACCOUNT_NO, jobs.IFSC], key)
+    name = f"{run_namespace(spark, 'enc')}.s"
+    tables.copy_table(spark, enc, name)
+    stored = spark.table(name)
+    acct = stored.schema["personalInfo"].dataType["bankDetails"].dataType["account"].dataType
+    assert acct["accountNo"].dataType == T.BinaryType() and acct["ifsc"].dataType == T.BinaryType()
+    plain = {str(r.a) for r in students.select(F.col(jobs.ACCOUNT_NO).alias("a")).collect() if r.a is not None}
+    cipher = [bytes(r.a) for r in stored.select(F.col(jobs.ACCOUNT_NO).alias("a")).collect() if r.a is not None]
+    assert cipher and not any(p.encode() in c for p in plain for c in cipher)
+    back = protect.decrypt_paths(stored, [jobs.ACCOUNT_NO, jobs.IFSC], key,
+                                 {jobs.ACCOUNT_NO: T.LongType(), jobs.IFSC: T.StringType()})
+    assert sorted(spark_rows(back), key=repr) == sorted(spark_rows(students), key=repr)
