@@ -57,7 +57,7 @@ def leaf_paths(schema: T.StructType, prefix: tuple[str, ...] = ()) -> list[tuple
     return out
 
 
-def _get(parts: Sequence[str]) -> Column:
+def path_column(parts: Sequence[str]) -> Column:
     c = F.col(_q(parts[0]))
     for p in parts[1:]:
         c = c.getField(p)
@@ -78,7 +78,7 @@ def flatten_leaves(df: DataFrame, names: str = "path") -> DataFrame:
             raise ValueError(f"leaf names collide: {dupes}; use names='path'")
     else:
         labels = [LEAF_SEPARATOR.join(p) for p in paths]
-    return df.select(*[_get(p).alias(label) for p, label in zip(paths, labels)])
+    return df.select(*[path_column(p).alias(label) for p, label in zip(paths, labels)])
 
 
 def rebuild_nested(flat: DataFrame, schema: T.StructType) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeworks.functions.columns import keep_last_mask, suffix_mask
-from lakeworks.operators.nested import _get, split_path, transform_paths
+from lakeworks.operators.nested import path_column, split_path, transform_paths
 
 
 def define_sql_function(spark: SparkSession, name: str, params: str, returns: str, body: str) -> None:
@@ -126,4 +126,4 @@ def restricted_view(df: DataFrame, name: str, predicate: Column | None = None,
 
 def leaf(path: str) -> Column:
     """Column for a dotted path (back-quoted parts may contain dots)."""
-    return _get(split_path(path))
+    return path_column(split_path(path))
