@@ -148,3 +148,14 @@ def test_eight_bit_subject_uses_message_charset(spark):
     raw = b"Subject: r\xe9sum\xe9\r\nContent-Type: text/plain; charset=iso-8859-1\r\n\r\ncaf\xe9"
     df = spark.createDataFrame([(1, raw)], "msg_id bigint, raw binary")
     assert text.email_text(df).first().text == "Subject: résumé\ncafé"
+
+
+def test_hashed_search_path_recall(spark, mid_dir):
+    # Small buckets force several hash bits per table, so the LSH path itself runs.
+    from lakeworks.plans.common import read_table
+    vec = read_table(spark, mid_dir, "embeddings")
+    exact = {(r.query_id, r.neighbor_id) for r in retrieval.knn_self_join(vec, "vec_id", "embedding", 5).collect()}
+    approx = retrieval.approx_knn_self_join(vec, "vec_id", "embedding", 5, tables=12, bucket_rows=32).collect()
+    assert sum((r.query_id, r.neighbor_id) in exact for r in approx) / len(exact) >= 0.9
+    truth = {(r.query_id, r.rank): r.distance for r in retrieval.knn_self_join(vec, "vec_id", "embedding", 5).collect()}
+    assert all(r.distance >= truth[(r.query_id, 1)] - 1e-9 for r in approx)
