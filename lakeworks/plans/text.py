@@ -3,6 +3,8 @@ knowledge-base pages, embeddings and currency tables."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from lakeworks.operators import lookups, retrieval, text
 from lakeworks.operators.tables import copy_table
 from lakeworks.plans.common import read_table
 from lakeworks.session import cut_lineage, run_dir, run_namespace
+from lakeworks.sources import files
 
 CHUNK_SIZE = 512
 CHUNK_OVERLAP = 100
@@ -223,6 +226,24 @@ def build_index(samples: DataFrame, guidelines: DataFrame,
                             "category", "subcategory", "mainask"), encoder)
 
 
+def relative_corpus(spark: SparkSession, root: str, base: str | None = None, suffix: str = ".txt") -> DataFrame:
+    """(name, text) per file under ``root``, named by its path relative to ``base`` (default ``root``)."""
+    tail = re.sub(r"^[a-z][a-z0-9+.-]*:", "", (base or root).rstrip("/"))
+    rows = files.scan_corpus(spark, root, suffix)
+    return rows.select(F.regexp_replace("path", "^.*?" + re.escape(tail) + "/", "").alias("name"), "text")
+
+
+def index_from_folders(spark: SparkSession, root: str,
+                       encoder: retrieval.HashedTfidfEncoder | None = None
+                       ) -> tuple[DataFrame, retrieval.HashedTfidfEncoder]:
+    """The retrieval index from text files: labelled samples under ``<root>/samples`` and
+    guidelines under ``<root>/guidelines``; file names are kept relative to ``root``."""
+    base = root.rstrip("/")
+    samples = relative_corpus(spark, f"{base}/samples", base).withColumnRenamed("name", "file_name")
+    guides = relative_corpus(spark, f"{base}/guidelines", base).withColumnRenamed("name", "doc_name")
+    return build_index(samples, guides, encoder)
+
+
 def triage_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the retrieval index of labelled samples and guidelines."""
     index, _ = build_index(read_table(spark, data_dir, "labelled_emails"),
