@@ -72,13 +72,10 @@ FROM (SELECT file_name, text, unnest(range(0, length(text), 412)) AS o FROM labe
 """
 
 
-def text_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts over every line of every sample, written as 'word: count' lines.
-
-    Returns the counts parsed back from the written text files.
-    """
-    samples = read_table(spark, data_dir, "labelled_emails")
-    counts = text.word_count(text.split_lines(samples, "text"))
+def write_word_counts(spark: SparkSession, lines: DataFrame, column: str = "line") -> DataFrame:
+    """Count the words of ``lines``, write them as 'word: count' text lines to a fresh
+    folder, and return the counts parsed back from that output."""
+    counts = text.word_count(lines, column)
     out = run_dir(spark, "word-count")
     counts.select(F.format_string("%s: %d", "word", "count").alias("value")).write.text(out)
     lines = spark.read.text(out)
@@ -86,6 +83,19 @@ def text_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.regexp_extract("value", r"^(.*): (\d+)$", 2).cast("bigint").alias("count"))
 
 
+def text_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts over every line of every sample text, written as 'word: count' lines."""
+    samples = read_table(spark, data_dir, "labelled_emails")
+    return write_word_counts(spark, text.split_lines(samples, "text"))
+
+
+def word_count_of_files(spark: SparkSession, root: str, suffix: str = ".txt") -> DataFrame:
+    """Word counts over the lines of every text file under ``root``."""
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{suffix}")
+             .text(root).select(F.col("value").alias("line")))
+    return write_word_counts(spark, lines)
+
+
 TEXT_WORD_COUNT_SQL = """
 SELECT word, count(*) AS "count"
 FROM (SELECT unnest(regexp_extract_all(text, '[^\\s\\pZ\\x0b\\x1c-\\x1f\\x85]+')) AS word FROM labelled_emails)
