@@ -129,3 +129,22 @@ def test_attachment_branches(spark):
                     "c.pdf": f"{marker}\nError processing attachment c.pdf: not a PDF document\n"}
     whole = text.email_text(df, extractors=extractors).first().text
     assert whole.startswith("Subject: files\nsee attached\n" + marker + "\nx,y\n")
+
+
+def test_categorise_with_model_client(spark, small_dir):
+    from lakeworks.plans.text import build_index
+
+    def client(messages):
+        # A made-up model that reads the retrieved context and answers with its first label.
+        user = messages[-1]["content"]
+        assert "Reference material:" in user
+        label = next((t for t in prompts.REQUEST_TYPES if t.lower() in user.lower()), None)
+        return {"choices": [{"message": {"content": json.dumps({"category": label, "subcategory": "x"})}}]}
+
+    import json
+    index, encoder = build_index(read_table(spark, small_dir, "labelled_emails"),
+                                 read_table(spark, small_dir, "guideline_docs"))
+    out = triage.categorize_emails(read_table(spark, small_dir, "raw_emails"), index, encoder, client=client).collect()
+    assert len(out) == read_table(spark, small_dir, "raw_emails").count()
+    assert all(r.method == "model" and r.subcategory == "x" and r.category in prompts.REQUEST_TYPES for r in out)
+    assert all(r.context for r in out)
