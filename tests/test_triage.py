@@ -1,4 +1,5 @@
 import io
+import json
 import zipfile
 
 import pytest
@@ -141,7 +142,6 @@ def test_categorise_with_model_client(spark, small_dir):
         label = next((t for t in prompts.REQUEST_TYPES if t.lower() in user.lower()), None)
         return {"choices": [{"message": {"content": json.dumps({"category": label, "subcategory": "x"})}}]}
 
-    import json
     index, encoder = build_index(read_table(spark, small_dir, "labelled_emails"),
                                  read_table(spark, small_dir, "guideline_docs"))
     out = triage.categorize_emails(read_table(spark, small_dir, "raw_emails"), index, encoder, client=client).collect()
