@@ -1,0 +1 @@
+"""Column-building helpers and attachment text extractors."""

@@ -1,0 +1 @@
+"""Readers and writers: files, schema censuses and JDBC."""

@@ -1,0 +1 @@
+"""Structured Streaming readers, JSON validation and exactly-once sinks."""
