@@ -22,13 +22,16 @@ def audit_operation_classify(spark: SparkSession, data_dir: str) -> DataFrame:
                                      lookback=timedelta(hours=48))
 
 
-AUDIT_OPERATION_CLASSIFY_SQL = """
-SELECT resource.labels.bucket_name AS bucket_name,
-       protoPayload.resourceName AS blob_name,
-       CASE WHEN protoPayload.methodName LIKE '%insert%' THEN 'WRITE'
+# The operation rules in SQL: first case-sensitive match of insert, delete, get.
+OPERATION_SQL = """CASE WHEN protoPayload.methodName LIKE '%insert%' THEN 'WRITE'
             WHEN protoPayload.methodName LIKE '%delete%' THEN 'DELETE'
             WHEN protoPayload.methodName LIKE '%get%' THEN 'READ'
-            ELSE 'UNKNOWN' END AS operation,
+            ELSE 'UNKNOWN' END"""
+
+AUDIT_OPERATION_CLASSIFY_SQL = f"""
+SELECT resource.labels.bucket_name AS bucket_name,
+       protoPayload.resourceName AS blob_name,
+       {OPERATION_SQL} AS operation,
        "timestamp",
        protoPayload.authenticationInfo.principalEmail AS user_email
 FROM audit_entries
@@ -163,15 +166,12 @@ def principal_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.principal_activity(read_table(spark, data_dir, "audit_entries"))
 
 
-PRINCIPAL_HOURLY_ACTIVITY_SQL = """
+PRINCIPAL_HOURLY_ACTIVITY_SQL = f"""
 WITH c AS (
   SELECT protoPayload.authenticationInfo.principalEmail AS principal_email,
          resource.labels.bucket_name AS bucket_name,
          date_trunc('hour', "timestamp") AS hour,
-         CASE WHEN protoPayload.methodName LIKE '%insert%' THEN 'WRITE'
-              WHEN protoPayload.methodName LIKE '%delete%' THEN 'DELETE'
-              WHEN protoPayload.methodName LIKE '%get%' THEN 'READ'
-              ELSE 'UNKNOWN' END AS op
+         {OPERATION_SQL} AS op
   FROM audit_entries
   WHERE resource.type = 'storage_bucket' AND protoPayload.methodName IS NOT NULL)
 SELECT principal_email, bucket_name, hour, count(*) AS calls,

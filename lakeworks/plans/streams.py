@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators import audit, tables
+from lakeworks.plans.audit import OPERATION_SQL
 from lakeworks.plans.common import read_table, table_path
 from lakeworks.session import run_dir, run_namespace
 from lakeworks.streaming import ingest
@@ -132,12 +133,9 @@ def audit_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name).select("bucket_name", "blob_name", "operation", "timestamp", "user_email")
 
 
-AUDIT_ACTIVITY_STREAM_SQL = """
+AUDIT_ACTIVITY_STREAM_SQL = f"""
 SELECT resource.labels.bucket_name AS bucket_name, protoPayload.resourceName AS blob_name,
-       CASE WHEN protoPayload.methodName LIKE '%insert%' THEN 'WRITE'
-            WHEN protoPayload.methodName LIKE '%delete%' THEN 'DELETE'
-            WHEN protoPayload.methodName LIKE '%get%' THEN 'READ'
-            ELSE 'UNKNOWN' END AS operation,
+       {OPERATION_SQL} AS operation,
        "timestamp", protoPayload.authenticationInfo.principalEmail AS user_email
 FROM audit_entries
 WHERE resource.type = 'storage_bucket' AND resource.labels.bucket_name = 'lake-raw-landing'
