@@ -159,3 +159,12 @@ def test_hashed_search_path_recall(spark, mid_dir):
     assert sum((r.query_id, r.neighbor_id) in exact for r in approx) / len(exact) >= 0.9
     truth = {(r.query_id, r.rank): r.distance for r in retrieval.knn_self_join(vec, "vec_id", "embedding", 5).collect()}
     assert all(r.distance >= truth[(r.query_id, 1)] - 1e-9 for r in approx)
+
+
+def test_folded_and_encoded_subjects(spark):
+    # Made-up headers: a folded plain subject and a folded pair of encoded words.
+    raws = [(1, b"Subject: part one\r\n part two\r\n\r\nbody"),
+            (2, b"Subject: =?utf-8?q?Caf=C3=A9?=\r\n =?utf-8?b?IGF1IGxhaXQ=?=\r\n\r\nx")]
+    df = spark.createDataFrame(raws, "msg_id bigint, raw binary")
+    got = {r.msg_id: r.text.split("\n", 1)[0] for r in text.email_text(df).collect()}
+    assert got == {1: "Subject: part one part two", 2: "Subject: Café au lait"}
