@@ -89,3 +89,30 @@ def top_hit_join(results: DataFrame, pages: DataFrame, hits: str = "hits") -> Da
     pg = pages.select(F.col("page_id").alias("_pid"), "html")
     return (res.join(pg, res.page_id == pg._pid, "left")
             .select("result_id", "page_id", "title", F.coalesce("html", F.lit("")).alias("context")))
+
+
+def rate_gaps(rates: DataFrame) -> DataFrame:
+    """(base, quote, missing_date): weekdays between a pair's first and last fixing with no fixing.
+
+    The calendar per pair is generated from its own first and last dates (a few
+    dozen rows per pair), then the fixings are removed by an anti-join.
+    """
+    span = rates.groupBy("base", "quote").agg(F.min("rate_date").alias("_lo"), F.max("rate_date").alias("_hi"))
+    days = span.select("base", "quote", F.explode(F.sequence("_lo", "_hi")).alias("missing_date"))
+    weekdays = days.filter(~F.dayofweek("missing_date").isin(1, 7))
+    have = rates.select("base", "quote", F.col("rate_date").alias("missing_date"))
+    return weekdays.join(have, ["base", "quote", "missing_date"], "left_anti")
+
+
+def dangling_hits(results: DataFrame, pages: DataFrame, hits: str = "hits") -> DataFrame:
+    """(result_id, rank, hit_id, reason) for every hit whose id is not an integer
+    ('not_a_page_id') or names no page ('missing_page'); rank is 1-based."""
+    exploded = results.select("result_id", F.posexplode(parse_hits(hits)).alias("_pos", "_hit"))
+    rows = exploded.select("result_id", (F.col("_pos") + 1).alias("rank"), F.col("_hit.id").alias("hit_id"),
+                           F.col("_hit.id").try_cast("bigint").alias("_pid"))
+    known = pages.select(F.col("page_id").alias("_pid"))
+    bad_id = rows.filter(F.col("_pid").isNull()).select("result_id", "rank", "hit_id",
+                                                         F.lit("not_a_page_id").alias("reason"))
+    missing = (rows.filter(F.col("_pid").isNotNull()).join(known, "_pid", "left_anti")
+               .select("result_id", "rank", "hit_id", F.lit("missing_page").alias("reason")))
+    return bad_id.unionByName(missing)

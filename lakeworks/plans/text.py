@@ -269,3 +269,42 @@ def email_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     samples = classify.labelled_samples(read_table(spark, data_dir, "labelled_emails"))
     return classify.cross_validated_predictions(samples, "file_name", folds=5)
+
+
+def fx_rate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekdays with no fixing inside each currency pair's range of fixings."""
+    return lookups.rate_gaps(read_table(spark, data_dir, "fx_rates"))
+
+
+FX_RATE_GAPS_SQL = """
+WITH span AS (SELECT base, quote, min(rate_date) AS lo, max(rate_date) AS hi FROM fx_rates GROUP BY ALL),
+days AS (SELECT base, quote, CAST(unnest(range(lo, hi + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS missing_date
+         FROM span)
+SELECT d.base, d.quote, d.missing_date FROM days d
+WHERE isodow(d.missing_date) < 6
+  AND NOT EXISTS (SELECT 1 FROM fx_rates r WHERE r.base = d.base AND r.quote = d.quote
+                  AND r.rate_date = d.missing_date)
+"""
+
+
+def dangling_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search hits whose id is not a page id or names no knowledge-base page."""
+    return lookups.dangling_hits(read_table(spark, data_dir, "search_results"),
+                                 read_table(spark, data_dir, "kb_pages"))
+
+
+DANGLING_SEARCH_HITS_SQL = """
+WITH p AS (
+  SELECT result_id,
+         CASE WHEN json_valid(hits) AND json_type(CAST(hits AS JSON)) = 'ARRAY' THEN CAST(hits AS JSON) END AS j
+  FROM search_results),
+h AS (
+  SELECT result_id, CAST(i + 1 AS INTEGER) AS rank,
+         json_extract_string(j, '$[' || i || '].id') AS hit_id
+  FROM (SELECT result_id, j, unnest(range(CAST(json_array_length(j) AS BIGINT))) AS i FROM p WHERE j IS NOT NULL))
+SELECT result_id, rank, hit_id,
+       CASE WHEN TRY_CAST(hit_id AS BIGINT) IS NULL THEN 'not_a_page_id' ELSE 'missing_page' END AS reason
+FROM h
+WHERE TRY_CAST(hit_id AS BIGINT) IS NULL
+   OR TRY_CAST(hit_id AS BIGINT) NOT IN (SELECT page_id FROM kb_pages)
+"""

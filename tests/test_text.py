@@ -15,6 +15,8 @@ CASES = [
     (jobs.search_hit_page_context, jobs.SEARCH_HIT_PAGE_CONTEXT_SQL),
     (jobs.currency_rate_lookup, jobs.CURRENCY_RATE_LOOKUP_SQL),
     (jobs.nearest_chunk_search, jobs.NEAREST_CHUNK_SEARCH_SQL),
+    (jobs.fx_rate_gaps, jobs.FX_RATE_GAPS_SQL),
+    (jobs.dangling_search_hits, jobs.DANGLING_SEARCH_HITS_SQL),
 ]
 
 
