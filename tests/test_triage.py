@@ -148,3 +148,18 @@ def test_categorise_with_model_client(spark, small_dir):
     assert len(out) == read_table(spark, small_dir, "raw_emails").count()
     assert all(r.method == "model" and r.subcategory == "x" and r.category in prompts.REQUEST_TYPES for r in out)
     assert all(r.context for r in out)
+
+
+def test_approximate_categorisation_agrees(spark, mid_dir):
+    from lakeworks.operators import retrieval, text
+    from lakeworks.plans.text import build_index
+    index, encoder = build_index(read_table(spark, mid_dir, "labelled_emails"),
+                                 read_table(spark, mid_dir, "guideline_docs"))
+    bodies = encoder.transform(text.email_text(read_table(spark, mid_dir, "raw_emails")), "text")
+    labelled = index.filter(F.lower("category").startswith("category:")).withColumn("_key", F.xxhash64("id"))
+    q = bodies.select(F.col("msg_id").alias("_key"), "embedding")
+    c = labelled.select("_key", "embedding")
+    exact = {(r.query_id, r.neighbor_id) for r in retrieval.knn_join(q, c, "_key", "embedding", 5).collect()}
+    # Small buckets force four hash bits per table on this index of about 180 chunks.
+    approx = retrieval.approx_knn_join(q, c, "_key", "embedding", 5, bucket_rows=8).collect()
+    assert sum((r.query_id, r.neighbor_id) in exact for r in approx) / len(exact) >= 0.85
