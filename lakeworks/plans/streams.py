@@ -28,8 +28,11 @@ def required_column_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_table(spark, data_dir, "ingest_messages").filter(F.col("topic") == "people")
     checked = ingest.validate_people(messages).select("msg_offset", "id", "name", "age", "valid", "reasons")
     ns = run_namespace(spark, "validate")
+    # Both tables read the same checked rows: compute them once for the two writes.
+    checked = checked.persist()
     tables.append_table(checked.filter("valid").select("msg_offset", "id", "name", "age"), f"{ns}.people")
     tables.append_table(checked.filter("NOT valid"), f"{ns}.people_rejects")
+    checked.unpersist()
     good = spark.table(f"{ns}.people").select(
         "msg_offset", "id", "name", "age", F.lit(True).alias("valid"),
         F.array().cast("array<string>").alias("reasons"))

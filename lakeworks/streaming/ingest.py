@@ -154,6 +154,11 @@ def batch_table_writer(tables_by_filter: Mapping[str, Column | None],
     def write(batch: DataFrame, batch_id: int) -> None:
         shaped = transform(batch) if transform else batch
         spark = shaped.sparkSession
+        several = len(tables_by_filter) > 1
+        if several:
+            # Every target reads the same shaped batch: compute it once. Lost
+            # cached blocks are recomputed from the batch's source files.
+            shaped = shaped.persist()
         for name, cond in tables_by_filter.items():
             rows = shaped.filter(cond) if cond is not None else shaped
             if not table_exists(spark, name):
@@ -165,6 +170,8 @@ def batch_table_writer(tables_by_filter: Mapping[str, Column | None],
             spark.sql(f"INSERT OVERWRITE TABLE {quote_name(name)} PARTITION (`{BATCH_ID}` = {int(batch_id)}) "
                       f"SELECT {', '.join(f'`{c}`' for c in cols)} FROM {view}")
             spark.catalog.dropTempView(view)
+        if several:
+            shaped.unpersist()
     return write
 
 
