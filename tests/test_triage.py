@@ -163,3 +163,15 @@ def test_approximate_categorisation_agrees(spark, mid_dir):
     # Small buckets force four hash bits per table on this index of about 180 chunks.
     approx = retrieval.approx_knn_join(q, c, "_key", "embedding", 5, bucket_rows=8).collect()
     assert sum((r.query_id, r.neighbor_id) in exact for r in approx) / len(exact) >= 0.85
+
+
+def test_answer_prompts_carry_query_and_page(spark, small_dir):
+    out = triage.search_answer_prompt_build(spark, small_dir).collect()
+    results = {r.result_id: r.query for r in read_table(spark, small_dir, "search_results").collect()}
+    pages = {r.page_id: r.html or "" for r in read_table(spark, small_dir, "kb_pages").collect()}
+    assert len(out) == len(results)
+    for r in out:
+        assert r.messages[0].content == prompts.ANSWER_SYSTEM
+        user = r.messages[1].content
+        assert user.startswith("Question:\n" + results[r.result_id])
+        assert user.endswith(pages.get(r.page_id, "") if r.page_id is not None else "Reference material:\n")
