@@ -25,10 +25,11 @@ def rate_validity_days(rates: DataFrame) -> DataFrame:
     """(base, quote, day, rate_date, rate): every day a fixing is the latest one.
 
     The last fixing of each pair covers only its own date; later dates are
-    mapped onto it by the lookup.
+    mapped onto it by the lookup. A fixing delivered twice counts once, so no
+    request can match two rows.
     """
     w = Window.partitionBy("base", "quote").orderBy("rate_date")
-    spans = rates.select("base", "quote", "rate_date", "rate",
+    spans = rates.dropDuplicates(["base", "quote", "rate_date"]).select("base", "quote", "rate_date", "rate",
                          F.lead("rate_date").over(w).alias("_next"))
     days = F.when(F.col("_next").isNull(), F.array(F.col("rate_date"))).otherwise(
         F.sequence(F.col("rate_date"), F.date_sub(F.col("_next"), 1)))

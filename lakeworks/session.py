@@ -13,8 +13,9 @@ import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings every job here relies on: UTC for timestamp text, AQE to coalesce
-# small shuffles and split skewed joins at run time.
+# Session defaults: UTC for timestamp text written by exports, AQE to coalesce
+# small shuffles and split skewed joins at run time. The jobs themselves give
+# the same results in any session time zone.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

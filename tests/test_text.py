@@ -170,3 +170,23 @@ def test_folded_and_encoded_subjects(spark):
     df = spark.createDataFrame(raws, "msg_id bigint, raw binary")
     got = {r.msg_id: r.text.split("\n", 1)[0] for r in text.email_text(df).collect()}
     assert got == {1: "Subject: part one part two", 2: "Subject: Café au lait"}
+
+
+def test_rate_lookup_cases(spark):
+    from datetime import date
+    from lakeworks.operators import lookups
+    rates = spark.createDataFrame([
+        ("USD", "EUR", date(2024, 3, 1), 0.9), ("USD", "EUR", date(2024, 3, 4), 0.91),
+        ("USD", "EUR", date(2024, 3, 4), 0.91),  # a fixing delivered twice
+        ("EUR", "USD", date(2024, 3, 1), 1.1)], "base string, quote string, rate_date date, rate double")
+    reqs = spark.createDataFrame([
+        (1, "usd", "eur", "2024-03-03"), (2, "USD", "EUR", "latest"), (3, "USD", "EUR", None),
+        (4, "USD", "EUR", "2024-02-29"), (5, "USD", "EUR", "2024-04-09"), (6, " usd", "EUR", "latest"),
+        (7, "USD", "EUR", "31/03/2024"), (8, "USD", "EUR", "2024-02-30"), (9, "CHF", "CHF", "latest"),
+        (10, None, "EUR", "latest")], "request_id bigint, currency_from string, currency_to string, currency_date string")
+    got = {r.request_id: (r.rate_date and str(r.rate_date), r.rate, r.error)
+           for r in lookups.exchange_rate_join(reqs, rates).collect()}
+    assert got == {1: ("2024-03-01", 0.9, None), 2: ("2024-03-04", 0.91, None), 3: ("2024-03-04", 0.91, None),
+                   4: (None, None, "no_rate"), 5: ("2024-03-04", 0.91, None), 6: (None, None, "invalid_currency"),
+                   7: (None, None, "invalid_date"), 8: (None, None, "invalid_date"), 9: (None, None, "no_rate"),
+                   10: (None, None, "invalid_currency")}
