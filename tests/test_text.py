@@ -157,7 +157,8 @@ def test_hashed_search_path_recall(spark, mid_dir):
     from lakeworks.plans.common import read_table
     vec = read_table(spark, mid_dir, "embeddings")
     exact = {(r.query_id, r.neighbor_id) for r in retrieval.knn_self_join(vec, "vec_id", "embedding", 5).collect()}
-    approx = retrieval.approx_knn_self_join(vec, "vec_id", "embedding", 5, tables=12, bucket_rows=32).collect()
+    approx = retrieval.approx_knn_self_join(vec, "vec_id", "embedding", 5, tables=12, bucket_rows=32,
+                                            exact_below=0).collect()
     assert sum((r.query_id, r.neighbor_id) in exact for r in approx) / len(exact) >= 0.9
     truth = {(r.query_id, r.rank): r.distance for r in retrieval.knn_self_join(vec, "vec_id", "embedding", 5).collect()}
     assert all(r.distance >= truth[(r.query_id, 1)] - 1e-9 for r in approx)

@@ -161,7 +161,7 @@ def test_approximate_categorisation_agrees(spark, mid_dir):
     c = labelled.select("_key", "embedding")
     exact = {(r.query_id, r.neighbor_id) for r in retrieval.knn_join(q, c, "_key", "embedding", 5).collect()}
     # Small buckets force four hash bits per table on this index of about 180 chunks.
-    approx = retrieval.approx_knn_join(q, c, "_key", "embedding", 5, bucket_rows=8).collect()
+    approx = retrieval.approx_knn_join(q, c, "_key", "embedding", 5, bucket_rows=8, exact_below=0).collect()
     assert sum((r.query_id, r.neighbor_id) in exact for r in approx) / len(exact) >= 0.85
 
 
