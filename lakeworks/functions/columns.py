@@ -6,6 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Timestamp text with microseconds and offset, so text round trips keep every value.
+TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 # White space stripped from split text pieces: space, tab, CR and LF.
 EDGE_WHITESPACE = "[ \t\r\n]"
 
