@@ -120,3 +120,17 @@ def test_corpus_and_text_round_trip(spark, tmp_path):
     lines = spark.createDataFrame([("x: 1",), ("y: 2",)], "value string")
     files.write_text(lines, str(tmp_path / "out"))
     assert sorted(r.value for r in files.scan_text(spark, str(tmp_path / "out")).collect()) == ["x: 1", "y: 2"]
+
+
+def test_csv_combine_edge_shards(spark, tmp_path):
+    # Made-up shards: one with quoted commas and line breaks, one holding only its header.
+    root = tmp_path / "p"
+    (root / "a").mkdir(parents=True)
+    (root / "a" / "one.csv").write_text('id,text\n1,"x, y"\n2,"two\nlines"\n3,\n')
+    (root / "two.csv").write_text("id,text\n")
+    (root / "notes.txt").write_text("id,text\n9,ignored\n")
+    out = files.combine_csv(spark, str(root), str(tmp_path / "out"))
+    got = sorted((r.id, r.text) for r in out.collect())
+    assert got == [("1", "x, y"), ("2", "two\nlines"), ("3", None)]
+    written = list((tmp_path / "out").glob("*.csv"))
+    assert len(written) == 1 and written[0].read_text().count("id,text") == 1
