@@ -28,7 +28,8 @@ def test_word_count_is_python_split(spark, texts):
 
 
 @SETTINGS
-@given(st.lists(st.text(st.characters(min_codepoint=32, max_codepoint=0x2FFF), max_size=1300),
+@given(st.lists(st.text(st.characters(min_codepoint=32, max_codepoint=0x1F64F,
+                                     blacklist_categories=("Cs",)), max_size=1300),
                 min_size=1, max_size=6), st.integers(1, 600), st.integers(0, 599))
 def test_chunks_cover_text(spark, texts, size, overlap):
     overlap = overlap % size
