@@ -32,7 +32,7 @@ AUDIT_OPERATION_CLASSIFY_SQL = f"""
 SELECT resource.labels.bucket_name AS bucket_name,
        protoPayload.resourceName AS blob_name,
        {OPERATION_SQL} AS operation,
-       "timestamp",
+       timezone('UTC', "timestamp") AS "timestamp",
        protoPayload.authenticationInfo.principalEmail AS user_email
 FROM audit_entries
 WHERE resource.type = 'storage_bucket'
@@ -51,7 +51,7 @@ _OBJECT_NAME_SQL = """CASE WHEN protoPayload.resourceName IS NULL OR protoPayloa
             ELSE regexp_extract(protoPayload.resourceName, '[^/]*$') END"""
 
 BUCKET_OBJECT_ACTIVITY_SQL = f"""
-SELECT "timestamp", protoPayload.authenticationInfo.principalEmail AS "user",
+SELECT timezone('UTC', "timestamp") AS "timestamp", protoPayload.authenticationInfo.principalEmail AS "user",
        protoPayload.methodName AS method,
        {_OBJECT_NAME_SQL} AS object_name
 FROM audit_entries
@@ -68,7 +68,7 @@ def last_hour_bucket_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LAST_HOUR_BUCKET_ACTIVITY_SQL = f"""
-SELECT "timestamp", protoPayload.authenticationInfo.principalEmail AS "user",
+SELECT timezone('UTC', "timestamp") AS "timestamp", protoPayload.authenticationInfo.principalEmail AS "user",
        protoPayload.methodName AS method,
        {_OBJECT_NAME_SQL} AS object_name
 FROM audit_entries
@@ -86,7 +86,7 @@ def data_access_log_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DATA_ACCESS_LOG_FLATTEN_SQL = """
-SELECT "timestamp",
+SELECT timezone('UTC', "timestamp") AS "timestamp",
        coalesce(protoPayload.methodName, 'N/A') AS method_name,
        coalesce(protoPayload.resourceName, 'N/A') AS resource_name,
        coalesce(protoPayload.authenticationInfo.principalEmail, 'N/A') AS principal_email
@@ -106,7 +106,7 @@ TABLE_WRITE_JOB_AUDIT_SQL = """
 WITH parsed AS (
   SELECT *, CASE WHEN json_valid(jsonPayload) THEN jsonPayload END AS j FROM audit_entries
   WHERE resource.type = 'warehouse_dataset')
-SELECT insertId, "timestamp",
+SELECT insertId, timezone('UTC', "timestamp") AS "timestamp",
        protoPayload.authenticationInfo.principalEmail AS principal_email,
        resource.labels.project_id AS project_id,
        json_extract_string(j, '$.metadata.jobChange.job.jobName') AS job_name,
@@ -134,7 +134,7 @@ def audit_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AUDIT_LOG_SCAN_SQL = """
-SELECT insertId, "timestamp", receiveTimestamp,
+SELECT insertId, timezone('UTC', "timestamp") AS "timestamp", timezone('UTC', receiveTimestamp) AS receiveTimestamp,
        protoPayload.methodName AS method_name,
        protoPayload.resourceName AS resource_name,
        protoPayload.authenticationInfo.principalEmail AS principal_email
@@ -152,7 +152,7 @@ def newest_audit_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NEWEST_AUDIT_ENTRIES_SQL = """
-SELECT insertId, "timestamp", protoPayload.methodName AS method_name,
+SELECT insertId, timezone('UTC', "timestamp") AS "timestamp", protoPayload.methodName AS method_name,
        protoPayload.authenticationInfo.principalEmail AS principal_email
 FROM audit_entries
 WHERE resource.labels.bucket_name = 'lake-raw-landing'
@@ -170,7 +170,7 @@ PRINCIPAL_HOURLY_ACTIVITY_SQL = f"""
 WITH c AS (
   SELECT protoPayload.authenticationInfo.principalEmail AS principal_email,
          resource.labels.bucket_name AS bucket_name,
-         date_trunc('hour', "timestamp") AS hour,
+         date_trunc('hour', timezone('UTC', "timestamp")) AS hour,
          {OPERATION_SQL} AS op
   FROM audit_entries
   WHERE resource.type = 'storage_bucket' AND protoPayload.methodName IS NOT NULL)

@@ -36,6 +36,6 @@ def conform_to_warehouse_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CONFORM_TO_WAREHOUSE_TYPES_SQL = """
 SELECT user_id, name, CAST(age AS BIGINT) AS age, is_active, address, phone_numbers, tier,
-       signup_date, last_login, credit_cents
+       signup_date, timezone('UTC', last_login) AS last_login, credit_cents
 FROM user_profiles
 """

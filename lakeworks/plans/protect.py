@@ -139,7 +139,7 @@ def suffix_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SUFFIX_MASK_SQL = """
-SELECT id, '****' || right(name, 5) AS name, age, gender, _load_id, _loaded_at FROM person_loads
+SELECT id, '****' || right(name, 5) AS name, age, gender, _load_id, timezone('UTC', _loaded_at) AS _loaded_at FROM person_loads
 """
 
 # Column tags, the rule per tag and the tags each principal may read in clear.
@@ -159,7 +159,8 @@ SELECT user_id, sha256(name) AS name, age, is_active,
        {_struct_sql("address", "street := CASE WHEN length(address.street) <= 4 THEN address.street "
                     "ELSE repeat('X', length(address.street) - 4) || right(address.street, 4) END, "
                     "city := address.city")} AS address,
-       CAST(NULL AS VARCHAR[]) AS phone_numbers, tier, signup_date, last_login, credit_cents
+       CAST(NULL AS VARCHAR[]) AS phone_numbers, tier, signup_date,
+       timezone('UTC', last_login) AS last_login, credit_cents
 FROM user_profiles
 """
 

@@ -139,7 +139,7 @@ def audit_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 AUDIT_ACTIVITY_STREAM_SQL = f"""
 SELECT resource.labels.bucket_name AS bucket_name, protoPayload.resourceName AS blob_name,
        {OPERATION_SQL} AS operation,
-       "timestamp", protoPayload.authenticationInfo.principalEmail AS user_email
+       timezone('UTC', "timestamp") AS "timestamp", protoPayload.authenticationInfo.principalEmail AS user_email
 FROM audit_entries
 WHERE resource.type = 'storage_bucket' AND resource.labels.bucket_name = 'lake-raw-landing'
   AND protoPayload.methodName IS NOT NULL

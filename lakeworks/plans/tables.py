@@ -43,10 +43,11 @@ def person_table_load_and_evolve(spark: SparkSession, data_dir: str) -> DataFram
     return spark.table(name).select(*PERSON_COLUMNS)
 
 
-PERSON_LOADS_SQL = "SELECT id, name, age, gender, _load_id, _loaded_at FROM person_loads"
+PERSON_LOADS_SQL = "SELECT id, name, age, gender, _load_id, timezone('UTC', _loaded_at) AS _loaded_at FROM person_loads"
 
 PERSON_TABLE_LOAD_AND_EVOLVE_SQL = """
-SELECT id, name, age, CASE WHEN _load_id < 80 THEN NULL ELSE gender END AS gender, _load_id, _loaded_at
+SELECT id, name, age, CASE WHEN _load_id < 80 THEN NULL ELSE gender END AS gender, _load_id,
+       timezone('UTC', _loaded_at) AS _loaded_at
 FROM person_loads
 """
 
@@ -59,7 +60,7 @@ def parquet_files_to_lake_table(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.table(name)
 
 
-USER_PROFILES_SQL = "SELECT * FROM user_profiles"
+USER_PROFILES_SQL = "SELECT * REPLACE (timezone('UTC', last_login) AS last_login) FROM user_profiles"
 
 
 def nested_table_copy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,7 @@ def staging_table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STAGING_TABLE_OVERWRITE_SQL = """
-SELECT id, name, age, gender, _load_id, _loaded_at FROM person_loads
+SELECT id, name, age, gender, _load_id, timezone('UTC', _loaded_at) AS _loaded_at FROM person_loads
 WHERE _load_id = (SELECT max(_load_id) FROM person_loads)
 """
 
@@ -153,7 +154,7 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOAD_HISTORY_SQL = """
-SELECT _load_id AS load_id, min(_loaded_at) AS loaded_at,
+SELECT _load_id AS load_id, timezone('UTC', min(_loaded_at)) AS loaded_at,
        lag(_load_id) OVER (ORDER BY _load_id) AS parent_id
 FROM person_loads GROUP BY _load_id ORDER BY load_id
 """
@@ -165,7 +166,7 @@ def load_snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOAD_SNAPSHOT_SUMMARY_SQL = """
-SELECT _load_id AS load_id, min(_loaded_at) AS loaded_at, count(*) AS added_rows,
+SELECT _load_id AS load_id, timezone('UTC', min(_loaded_at)) AS loaded_at, count(*) AS added_rows,
        sum(count(*)) OVER (ORDER BY _load_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total_rows
 FROM person_loads GROUP BY _load_id ORDER BY load_id
 """
