@@ -57,7 +57,7 @@ SELECT timezone('UTC', "timestamp") AS "timestamp", protoPayload.authenticationI
 FROM audit_entries
 WHERE resource.type = 'storage_bucket' AND resource.labels.bucket_name = 'lake-curated'
   AND protoPayload.methodName IN ('storage.objects.create', 'storage.objects.get')
-ORDER BY "timestamp" DESC
+ORDER BY "timestamp" DESC, "user" ASC NULLS LAST, method ASC NULLS LAST, object_name ASC NULLS LAST
 """
 
 
@@ -75,7 +75,7 @@ FROM audit_entries
 WHERE resource.type = 'storage_bucket' AND resource.labels.bucket_name = 'lake-raw-landing'
   AND protoPayload.methodName IN ('storage.objects.create', 'storage.objects.get')
   AND "timestamp" >= TIMESTAMPTZ '2024-03-31 11:00:00+00'
-ORDER BY "timestamp" DESC
+ORDER BY "timestamp" DESC, "user" ASC NULLS LAST, method ASC NULLS LAST, object_name ASC NULLS LAST
 """
 
 
