@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from lakeworks.llm import bpe, exact_dedup, packing, simhash, token_files
+from lakeworks.llm import bpe, exact_dedup, language, licenses, packing, quality, simhash, token_files, url_filters
 from lakeworks.llm.storage import read_table
 from lakeworks.session import run_dir
 
@@ -49,3 +49,41 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "token-files")
     token_files.write_token_files(read_table(spark, data_dir, "documents"), path, _tokenizer(WORD_VOCABULARY), DOCUMENT_END)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's repetition and symbol counts, and whether it is good enough to keep."""
+    return quality.measured(read_table(spark, data_dir, "documents")).select("doc_id", "quality.*")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, learned from two thirds of the documents."""
+    docs = language.identify(read_table(spark, data_dir, "documents"))
+    return docs.select("doc_id", (~language.in_training("doc_id")).alias("held_out"),
+                       F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by rules and by the pages its address is equivalent to."""
+    pages = read_table(spark, data_dir, "pages")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filters.judge_urls(pages, rules, url_filters.page_links(pages))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence labels of each document, and how many licence phrases stand where."""
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    phrases = F.filter("places", lambda p: p["phrase"])
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+
+    starts = F.transform(phrases, lambda p: p["start"])
+    return scanned.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(phrases).alias("base_labels"), labels(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda p: p["share"])), F.lit(0.0)).alias("score"))
