@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from lakeworks.llm import bpe, exact_dedup, language, licenses, packing, quality, simhash, token_files, url_filters
+from lakeworks.llm import (bpe, exact_dedup, html_text, language, licenses, packing, quality, simhash, token_files,
+                           url_filters)
 from lakeworks.llm.storage import read_table
 from lakeworks.session import run_dir
 
@@ -38,10 +39,14 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
-def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def pack(docs: DataFrame) -> DataFrame:
     """Where each piece of each tokenised document lies in sequences of 1,024 tokens."""
-    return packing.pack_documents(read_table(spark, data_dir, "documents"), _tokenizer(BYTE_VOCABULARY),
-                                  end_id=0, capacity=1024, with_ids=False)
+    return packing.pack_documents(docs, _tokenizer(BYTE_VOCABULARY), end_id=0, capacity=1024, with_ids=False)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 1,024 tokens."""
+    return pack(read_table(spark, data_dir, "documents"))
 
 
 def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +92,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"), labels(phrases).alias("base_labels"), labels(F.col("places")).alias("labels"),
         F.coalesce(F.array_max(F.transform("places", lambda p: p["share"])), F.lit(0.0)).alias("score"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page and its length."""
+    pages = html_text.extract_articles(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", F.col("article").alias("text"), F.length("article").cast("long").alias("n_chars"))
