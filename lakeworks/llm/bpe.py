@@ -12,6 +12,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -22,11 +23,12 @@ from pyspark.sql import DataFrame, functions as F
 from lakeworks.llm.storage import with_python
 
 # The pieces that byte-level vocabularies merge within: contractions, letters, digits, other signs, white space.
-PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Marks between words and between pieces. As bytes, they are none of UTF-8.
+WORD_END, PIECE_END = "\udcfe", "\udcff"
 CHARS_AT_ONCE = 1 << 20
-CHARS_KEPT = 1 << 23
-NO_RANK = np.iinfo(np.int64).max
+CHARS_KEPT = 1 << 22
+NO_RANK = np.iinfo(np.int32).max
 
 _SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 _WORD_START = re.compile(r" (?=\S)")
@@ -67,22 +69,25 @@ class PairMerger:
             raise ValueError("added tokens with white space are not supported")
         self.lowers = bool(tokenizer["normalizer"])
         splitters = (tokenizer["pre_tokenizer"].get("pretokenizers") or [{}])[0]
-        self.drops_space = splitters.get("behavior") == "Removed"
-        own = splitters["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}") if self.drops_space else PIECES
-        self.pieces = regex.compile(own + r"|\p{White_Space}+")
+        own = splitters["pattern"]["Regex"] if splitters.get("behavior") == "Removed" else PIECES
+        # Inside words, a mark is neither white space nor a sign.
+        own = own.replace(r"[^\s", rf"[^{WORD_END}\s").replace(r"(?!\S)", rf"(?![^\s{WORD_END}])")
+        self.pieces = regex.compile(own.replace(r"\s", r"\p{White_Space}") + "|" + WORD_END)
         self.split_added = regex.compile(
             "(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")" if self.added else r"(?!)")
 
         symbols, suffix = byte_symbols(), model["end_of_word_suffix"] or ""
         self.size = max([*vocabulary.values(), *self.added.values()]) + 1
-        self.of_byte = np.array([vocabulary[s] for s in symbols], dtype=np.int64)
-        self.of_last_byte = np.array([vocabulary[s + suffix] for s in symbols], dtype=np.int64)
-        keys = np.array([vocabulary[a] * self.size + vocabulary[b] for a, b in pairs], dtype=np.int64)
+        # A pair of ids makes one key; for vocabularies of up to 65,535 tokens, 32 bits hold it.
+        self.id_type = np.uint32 if self.size < 1 << 16 else np.uint64
+        self.of_byte = np.array([vocabulary[s] for s in symbols], dtype=self.id_type)
+        self.of_last_byte = np.array([vocabulary[s + suffix] for s in symbols], dtype=self.id_type)
+        keys = np.array([vocabulary[a] * self.size + vocabulary[b] for a, b in pairs], dtype=self.id_type)
         order = np.argsort(keys)
         # After the sorted pairs stands one that no two symbols make: it has no rank.
-        self.keys = np.append(keys[order], NO_RANK)
-        self.ranks = np.append(order, NO_RANK)
-        self.merged = np.append(np.array([vocabulary[a + b] for a, b in pairs], dtype=np.int64)[order], -1)
+        self.keys = np.append(keys[order], np.iinfo(self.id_type).max)
+        self.ranks = np.append(order, NO_RANK).astype(np.int32)
+        self.merged = np.array([vocabulary[a + b] for a, b in pairs], dtype=self.id_type)[order]
 
         byte_of = {s: byte for byte, s in enumerate(symbols)}
         spelled = [b""] * self.size
@@ -93,54 +98,37 @@ class PairMerger:
         self.token_starts = np.cumsum(self.token_lengths) - self.token_lengths
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, one after the other, and how many each word has.
-
-        Words that begin with one space are split into pieces together, others one by one.
-        """
-        special = [k for k, word in enumerate(words) if self.split_added.search(word)] if self.split_added.search(
-            "".join(words)) else []
-        if special:
-            return self._encode_with_added(words, set(special))
+        """The ids of all words, one after the other, and how many each word has."""
+        joined = "".join(word + WORD_END for word in words)
+        if self.split_added.search(joined):
+            return self._encode_with_added(words)
         if self.lowers:
-            words = [w.lower() if w.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", w)))
-                     for w in words]
-        spaced = [word[:1] == " " and not word[1:2].isspace() and len(word) > 1 for word in words]
-        joined = [k for k, together in enumerate(spaced) if together]
-        alone = [k for k, together in enumerate(spaced) if not together]
-        found = [self.pieces.findall(words[k]) for k in alone]
-        owners = np.repeat(np.array(alone, dtype=np.int64), [len(f) for f in found])
-        pieces = [piece for f in found for piece in f]
-        together = self.pieces.findall("".join(words[k] for k in joined))
-        ends = np.cumsum([len(words[k]) for k in joined])
-        first_chars = np.cumsum([len(p) for p in together]) - [len(p) for p in together]
-        owners = np.concatenate([owners, np.array(joined, dtype=np.int64)[np.searchsorted(ends, first_chars, "right")]])
-        pieces += together
-        if self.drops_space:
-            visible = [not p.isspace() or p[0] in "\x1c\x1d\x1e\x1f" for p in pieces]
-            pieces, owners = [p for p, v in zip(pieces, visible) if v], owners[np.array(visible, dtype=bool)]
-        encoded = [p.encode() for p in pieces]
-        lengths = np.array([len(p) for p in encoded], dtype=np.int64)
-        data = np.frombuffer(b"".join(encoded), dtype=np.uint8)
-        symbols, last = self.of_byte[data], np.cumsum(lengths) - 1
+            # Each character by itself: a sigma at the end of a word is no special case.
+            joined = (joined if joined.isascii() else unicodedata.normalize("NFC", joined).replace("Σ", "σ")).lower()
+        data = np.frombuffer(PIECE_END.join(self.pieces.findall(joined)).encode("utf-8", "surrogateescape"), dtype=np.uint8)
+        visible = data < 0xFE
+        piece, word = np.cumsum(data == 0xFF), np.cumsum(data == 0xFE)
+        data, piece, word = data[visible], piece[visible], word[visible]
+        symbols, last = self.of_byte[data], np.flatnonzero(np.diff(piece, append=-1))
         symbols[last] = self.of_last_byte[data[last]]
-        ids, piece = self.merge(symbols, np.repeat(np.arange(len(pieces)), lengths))
-        owner = owners[piece]
-        order = np.argsort(owner, kind="stable")
-        return ids[order], np.bincount(owner, minlength=len(words))
-
-    def _encode_with_added(self, words: list[str], special: set[int]) -> tuple[np.ndarray, np.ndarray]:
-        """The same where the texts of added tokens, which are never split or merged, occur in ``special`` words."""
-        parts = [self.split_added.split(word) if k in special else [word] for k, word in enumerate(words)]
+        word_of_piece = np.zeros(piece[-1] + 1 if len(piece) else 0, dtype=np.int64)
+        word_of_piece[piece[last]] = word[last]
+        ids, piece = self.merge(symbols, piece)
+        return ids, np.bincount(word_of_piece[piece], minlength=len(words))
+
+    def _encode_with_added(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words that hold texts of added tokens, which are never split or merged."""
+        parts = [self.split_added.split(word) for word in words]
         owners = np.repeat(np.arange(len(words)), [len(p) for p in parts])
         flat = [part for p in parts for part in p]
         ids, lengths = self.encode_words(["" if part in self.added else part for part in flat])
         each = np.split(ids, np.cumsum(lengths)[:-1])
-        each = [np.array([self.added[part]]) if part in self.added else i for part, i in zip(flat, each)]
+        each = [np.array([self.added[part]], dtype=self.id_type) if part in self.added else i for part, i in zip(flat, each)]
         return np.concatenate(each), np.bincount(owners, [len(i) for i in each], len(words)).astype(np.int64)
 
     def _rules(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Where each pair of symbols stands in the sorted pairs; the last place if it can't be merged."""
-        pair = left * self.size + right
+        pair = left * self.id_type(self.size) + right
         at = np.searchsorted(self.keys, pair)
         return np.where(self.keys[at] == pair, at, len(self.keys) - 1)
 
@@ -241,8 +229,12 @@ class WordTable(dict):
             self._forget()
 
 
+@cache
 def token_table(path: str) -> WordTable:
-    """A table for the tokenizer file ``path``, which ``ship_tokenizer`` sent to the executors."""
+    """A table for the tokenizer file ``path``, which ``ship_tokenizer`` sent to the executors.
+
+    Later tasks of the same Python process go on with the words that earlier ones have learned.
+    """
     with open(SparkFiles.get(path), encoding="utf-8") as definition:
         return WordTable(PairMerger(definition.read()))
 

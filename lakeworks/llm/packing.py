@@ -8,16 +8,22 @@ finds its place in it by its rank among the pieces of its length.
 from __future__ import annotations
 
 import zlib
+from base64 import b64decode
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window, functions as F
 
-from lakeworks.llm.bpe import as_bytes, ship_tokenizer, token_table
+from lakeworks.llm.bpe import PIECES, as_bytes, ship_tokenizer
 from lakeworks.llm.storage import stored
 
+# The number of the one token of the byte-level vocabulary that texts may name but that no merge makes.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 PLACES = "length long, first_rank long, end_rank long, first_sequence long, offset long"
 
 
@@ -80,21 +86,31 @@ def pack_pieces(pieces: DataFrame, order: list[str], capacity: int = 1024) -> Da
             .drop("rank", "first_rank", "end_rank", "first_sequence"))
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
+@cache
+def byte_encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level BPE vocabulary whose tokens and ranks the file ``path`` lists, one in a line."""
+    with open(SparkFiles.get(path), "rb") as lines:
+        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(path, pat_str=PIECES, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+
+
+def token_pieces(docs: DataFrame, ranks_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
                  capacity: int = 1024, with_ids: bool = True) -> DataFrame:
     """Every document's token ids with ``end_id`` after them, cut every ``capacity`` tokens.
 
+    ``ranks_file`` lists a byte-level BPE vocabulary: base64 of each token, and its rank.
+
     Returns one row per piece: the id, ``start`` (the document's tokens before the piece), ``length``, ``doc_tokens``,
     ``ids_crc32`` and, if asked for, ``ids`` as little-endian unsigned 32-bit integers. A null text counts as empty.
     """
-    name = ship_tokenizer(docs, tokenizer_file)
+    name = ship_tokenizer(docs, ranks_file)
     step = 4 * capacity
 
     @F.pandas_udf("doc_tokens long, crcs array<long>, ids binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        table = token_table(name)
+        encoding = byte_encoding(name)
         for texts in batches:
-            data = [as_bytes(np.append(ids, end_id)) for ids in table.encode(texts)]
+            data = [as_bytes(np.append(encoding.encode_to_numpy(t, allowed_special="all"), end_id)) for t in texts]
             yield pd.DataFrame({"doc_tokens": [len(d) // 4 for d in data],
                                 "crcs": [[zlib.crc32(d[at:at + step]) for at in range(0, len(d), step)] for d in data],
                                 "ids": data if with_ids else None})
@@ -107,7 +123,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str
     return pieces if with_ids else pieces.drop("ids")
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text",
+def pack_documents(docs: DataFrame, ranks_file: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text",
                    capacity: int = 1024, with_ids: bool = True) -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` tokens.
 
@@ -115,5 +131,5 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0, id_col
     other without gaps; what is missing to ``capacity`` at its end is padding. Each token lies in exactly one piece.
     Repeated rows are packed once each.
     """
-    pieces = stored(token_pieces(docs, tokenizer_file, end_id, id_col, text_col, capacity, with_ids), "pieces")
+    pieces = stored(token_pieces(docs, ranks_file, end_id, id_col, text_col, capacity, with_ids), "pieces")
     return pack_pieces(pieces, [id_col, "start", "ids_crc32"], capacity)

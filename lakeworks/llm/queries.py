@@ -12,6 +12,7 @@ from lakeworks.llm.storage import read_table
 from lakeworks.session import run_dir
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 DOCUMENT_END = 2
 
@@ -41,7 +42,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack(docs: DataFrame) -> DataFrame:
     """Where each piece of each tokenised document lies in sequences of 1,024 tokens."""
-    return packing.pack_documents(docs, _tokenizer(BYTE_VOCABULARY), end_id=0, capacity=1024, with_ids=False)
+    return packing.pack_documents(docs, _tokenizer(BYTE_RANKS), end_id=0, capacity=1024, with_ids=False)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
