@@ -118,8 +118,9 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
         return pd.Series([as_bytes(shared.value[unpack_ids(c, d, n)]) for n, c, d in zip(n_tokens, control, data)])
 
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (docs.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
-             .select("part", F.coalesce(F.sum("part_tokens").over(before), F.lit(0)).alias("part_start")))
+    # Stored, so that its size is known: one row for each file, which Spark need not shuffle the documents to join.
+    parts = stored(docs.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
+                   .select("part", F.coalesce(F.sum("part_tokens").over(before), F.lit(0)).alias("part_start")), "parts")
     return docs.join(parts, "part").select(
         id_col, (F.col("part_start") + F.col("start_in_part")).alias("start"), "n_tokens",
         unpacked("n_tokens", "control", "data").alias("ids"))
