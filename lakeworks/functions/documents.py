@@ -1,8 +1,8 @@
 """Attachment text extractors that need only the standard library.
 
 Each takes the attachment's bytes and returns text, or raises when the bytes
-are not a readable document of that type. Images need an OCR engine, which
-the caller supplies; without one the image extractor raises.
+are not a readable document of that type. PDF files need a PDF library and images
+an OCR engine, which the caller supplies; without them there is no text.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-import zlib
 from xml.etree import ElementTree
 
 WORD_NS = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
@@ -19,7 +18,6 @@ SHEET_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 DOCX = "application/vnd.openxmlformats-officedocument.wordprocessingml.document"
 XLSX = "application/vnd.openxmlformats-officedocument.spreadsheetml.sheet"
 XLS = "application/vnd.ms-excel"
-PDF = "application/pdf"
 
 
 def docx_text(data: bytes) -> str:
@@ -47,37 +45,18 @@ def xlsx_text(data: bytes) -> str:
                 for c in row.iter(f"{SHEET_NS}c"):
                     v = c.find(f"{SHEET_NS}v")
                     value = v.text if v is not None else None
+                    if c.get("t") == "inlineStr":
+                        value = "".join(t.text or "" for t in c.iter(f"{SHEET_NS}t"))
                     if value is not None and c.get("t") == "s":
                         value = shared[int(value)]
-                    cells.append(f"{value} ")
+                    cells.append(f"{value or ''} ")
                 out.append("".join(cells) + "\n")
     return "".join(out)
 
 
-_STREAM = re.compile(rb"stream\r?\n(.*?)\r?\nendstream", re.S)
-_TEXT_OP = re.compile(rb"\((?:\\.|[^\\)])*\)\s*Tj|\[(?:[^\]]*)\]\s*TJ")
-_STRING = re.compile(rb"\(((?:\\.|[^\\)])*)\)")
-
-
-def pdf_text(data: bytes) -> str:
-    """Text shown by Tj and TJ operators in the PDF's content streams (plain or Flate)."""
-    if not data.startswith(b"%PDF"):
-        raise ValueError("not a PDF document")
-    out = []
-    for raw in _STREAM.findall(data):
-        try:
-            content = zlib.decompress(raw)
-        except zlib.error:
-            content = raw
-        for op in _TEXT_OP.findall(content):
-            for s in _STRING.findall(op):
-                out.append(re.sub(rb"\\(.)", rb"\1", s).decode("latin-1"))
-    return "".join(out)
-
-
 def no_ocr(data: bytes) -> str:
     raise RuntimeError("no OCR engine configured for images")
 
 
 # Default extractors by MIME type; 'image/' covers every image type.
-DEFAULT_EXTRACTORS = {DOCX: docx_text, XLSX: xlsx_text, XLS: xlsx_text, PDF: pdf_text, "image/": no_ocr}
+DEFAULT_EXTRACTORS = {DOCX: docx_text, XLSX: xlsx_text, XLS: xlsx_text, "image/": no_ocr}

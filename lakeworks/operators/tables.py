@@ -67,7 +67,8 @@ def append_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
                  comments: Mapping[str, str] | None = None) -> None:
     """Create the table from ``df``'s schema if absent, then append by column name.
 
-    Duplicates are kept. A new table is created by its first write (one job);
+    Duplicates are kept. Names match in any case; a column that ``df`` lacks is filled with NULL, and one
+    that the table lacks is an error. A new table is created by its first write (one job);
     an existing table keeps its partitioning. Rows are rebalanced on the
     partition columns first so each partition gets a few well-sized files; AQE
     splits a partition that is much larger than the rest instead of sending it
@@ -91,7 +92,12 @@ def append_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
         return
     parts = partition_columns(spark, name)
     target_cols = spark.table(name).columns
-    out = df.select(*[c for c in target_cols if c in df.columns])
+    given = {c.lower(): c for c in df.columns}
+    unknown = sorted(set(given) - {c.lower() for c in target_cols})
+    if unknown:
+        raise ValueError(f"{name} has no columns {unknown}; evolve_append adds them")
+    out = df.select(*[(F.col(f"`{given[f.name.lower()]}`") if f.name.lower() in given else F.lit(None).cast(f.dataType))
+                      .alias(f.name) for f in spark.table(name).schema])
     if parts:
         out = out.hint("rebalance", *parts)
     out.write.mode("append").format("parquet").partitionBy(*parts).saveAsTable(name)

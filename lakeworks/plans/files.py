@@ -23,9 +23,11 @@ TABLE_TO_CSV_EXPORT_SQL = "SELECT count(*) AS rows_written FROM search_results"
 
 def parquet_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Avro-style type of every top-level column of each project table's Parquet file."""
-    listing = census.list_files(spark, data_dir, ".parquet", recursive=False)
-    named = listing.withColumn("table_name", F.regexp_extract("path", r"([^/]+)\.parquet$", 1))
-    named = named.filter(F.col("table_name").isin(PROJECT_TABLES))
+    listing = census.list_files(spark, data_dir, ".parquet", recursive=True)
+    # A table is one file, or a folder whose files share one schema: the first of them speaks for all.
+    below = F.substring_index("path", data_dir.rstrip("/").rsplit("/", 1)[-1] + "/", -1)
+    named = (listing.withColumn("table_name", F.regexp_extract(below, r"^([^/]+)\.parquet(?:/|$)", 1))
+             .filter(F.col("table_name").isin(PROJECT_TABLES)).groupBy("table_name").agg(F.min("path").alias("path")))
     return census.parquet_schema_census(named).select("table_name", "position", "field_name", "avro_type")
 
 

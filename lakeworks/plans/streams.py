@@ -18,8 +18,8 @@ from lakeworks.streaming import ingest
 
 
 def _message_stream(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(data_dir, "ingest_messages")).schema
-    stream = ingest.read_table_stream(spark, data_dir, "ingest_messages.parquet", schema)
+    path = table_path(data_dir, "ingest_messages")
+    stream = ingest.read_table_stream(spark, path, spark.read.parquet(path).schema)
     return stream.filter(F.col("topic") == topic)
 
 
@@ -123,8 +123,8 @@ def json_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_activity_stream(spark: SparkSession, data_dir: str, bucket: str, table: str, checkpoint: str) -> None:
     """One availableNow run of the audit stream, classified, into ``table``."""
-    schema = spark.read.parquet(table_path(data_dir, "audit_entries")).schema
-    stream = ingest.read_table_stream(spark, data_dir, "audit_entries.parquet", schema)
+    path = table_path(data_dir, "audit_entries")
+    stream = ingest.read_table_stream(spark, path, spark.read.parquet(path).schema)
     ingest.stream_append(stream, table, checkpoint,
                          transform=lambda b: audit.classify_operations(b, bucket, now=None))
 

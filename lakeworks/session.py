@@ -112,14 +112,12 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Hash-repartition ``df`` when it has fewer partitions than the cluster has cores.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``df`` dealt over at least as many partitions as the cluster has cores.
 
     Used before per-row Python work: an input file that is one row group
-    reads as one task, which would leave every other core idle. Inputs that
-    already have enough partitions pass through without a shuffle.
+    reads as one task, which would leave every other core idle. Nothing runs before the result is used.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(partitions or max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))

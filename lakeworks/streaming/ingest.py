@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeworks.functions.columns import whole_json
 from lakeworks.operators.tables import create_table, quote_name, table_exists
 
 BATCH_ID = "_batch_id"
@@ -28,27 +29,34 @@ BATCH_ID = "_batch_id"
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def read_table_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType,
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder of the file system that holds it."""
+    context = spark.sparkContext
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
+
+
+def read_table_stream(spark: SparkSession, path: str, schema: T.StructType,
                       max_files_per_trigger: int | None = 1000) -> DataFrame:
-    """Stream the Parquet files in ``folder`` matching ``file_glob``, oldest first.
+    """Stream the Parquet table at ``path``, oldest files first, with files that arrive later.
 
-    A backlog is cut into micro-batches of at most ``max_files_per_trigger``
+    A table stored as a folder is read from that folder. A table stored as one file
+    ``name.parquet`` is read from the folder around it: the file and every other whose name begins with
+    ``name``, such as ``name-2.parquet``. A backlog is cut into micro-batches of at most ``max_files_per_trigger``
     files, also under ``availableNow``, so catching up never builds one huge batch.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
-
-
-def stream_project(stream: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Shape a stream to a table's columns: one named expression per target column."""
-    return stream.select(*[e.alias(n) for n, e in exprs.items()])
+    if is_folder(spark, path):
+        return reader.option("pathGlobFilter", "*.parquet").parquet(path)
+    folder, name = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name.removesuffix(".parquet") + "*.parquet").parquet(folder)
 
 
 def json_payload(c: Column | str) -> Column:
     """The payload as a VARIANT when it is a JSON object, else NULL."""
-    v = F.try_parse_json(F.col(c) if isinstance(c, str) else c)
+    v = whole_json(c)
     return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
@@ -116,17 +124,26 @@ def shape_people(messages: DataFrame, payload: str = "payload") -> DataFrame:
         F.when(is_json_integer(v, "$.age"), F.try_variant_get(v, "$.age", "int")).alias("age"))
 
 
+def iso_timestamp(text: Column) -> Column:
+    """An ISO-8601 text with a full date as a timestamp, in UTC where it names no zone; else NULL."""
+    zoned = text.rlike(r"\d{2}:\d{2}.*(Z|[+-]\d{2}(:?\d{2})?)$")
+    timed = text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}")
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}([T ]|$)"),
+                  F.try_to_timestamp(F.when(zoned, text).when(timed, F.concat(text, F.lit("Z")))
+                                     .otherwise(F.concat(text, F.lit("T00:00:00Z")))))
+
+
 def validate_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """Typed events with the first failing check as ``reason`` (NULL when accepted).
 
-    Checks in order: 'unparsable', 'missing_timestamp', 'bad_timestamp' (text
-    that is not an ISO-8601 timestamp), 'missing_event_type', 'missing_user_id'
+    Checks in order: 'unparsable', 'missing_timestamp', 'bad_timestamp' (no text,
+    or text that is not an ISO-8601 timestamp with a full date), 'missing_event_type', 'missing_user_id'
     (absent, null or not an integer). Typed fields are NULL on rejected rows.
     """
     messages = messages.withColumn("_v", json_payload(payload))
     v = F.col("_v")
     ts_text = F.try_variant_get(v, "$.timestamp", "string")
-    ts = F.try_to_timestamp(ts_text)
+    ts = F.when(json_kind(v, "$.timestamp") == "STRING", iso_timestamp(ts_text))
     reason = (F.when(v.isNull(), F.lit("unparsable"))
               .when(is_absent_or_null(v, "$.timestamp"), F.lit("missing_timestamp"))
               .when(ts.isNull(), F.lit("bad_timestamp"))
@@ -161,9 +178,6 @@ def batch_table_writer(tables_by_filter: Mapping[str, Column | None],
             shaped = shaped.persist()
         for name, cond in tables_by_filter.items():
             rows = shaped.filter(cond) if cond is not None else shaped
-            if not table_exists(spark, name):
-                create_table(spark, name, rows.withColumn(BATCH_ID, F.lit(0).cast("bigint")).schema,
-                             partition_by=[BATCH_ID])
             cols = [c for c in spark.table(name).columns if c != BATCH_ID]
             view = f"lw_batch_{uuid.uuid4().hex[:12]}"
             rows.select(*cols).createOrReplaceTempView(view)
@@ -175,6 +189,17 @@ def batch_table_writer(tables_by_filter: Mapping[str, Column | None],
     return write
 
 
+def create_sinks(stream: DataFrame, names: Sequence[str],
+                 transform: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Create the tables that are absent, so that a stream without rows leaves empty tables."""
+    spark = stream.sparkSession
+    shaped = spark.createDataFrame([], stream.schema)
+    schema = (transform(shaped) if transform else shaped).withColumn(BATCH_ID, F.lit(0).cast("bigint")).schema
+    for name in names:
+        if not table_exists(spark, name):
+            create_table(spark, name, schema, partition_by=[BATCH_ID])
+
+
 def run_available(stream: DataFrame, writer, checkpoint: str, query_name: str | None = None) -> None:
     """Process everything that has arrived, then stop; resumes from ``checkpoint``."""
     q = (stream.writeStream.foreachBatch(writer)
@@ -188,11 +213,13 @@ def run_available(stream: DataFrame, writer, checkpoint: str, query_name: str |
 def stream_append(stream: DataFrame, table: str, checkpoint: str,
                   transform: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Append every micro-batch of ``stream`` (after ``transform``) to ``table`` exactly once."""
+    create_sinks(stream, [table], transform)
     run_available(stream, batch_table_writer({table: None}, transform), checkpoint)
 
 
 def stream_split(stream: DataFrame, good_table: str, reject_table: str, accepted: Column,
                  checkpoint: str, transform: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Route accepted rows to ``good_table`` and the rest to ``reject_table``, per micro-batch."""
+    create_sinks(stream, [good_table, reject_table], transform)
     writer = batch_table_writer({good_table: accepted, reject_table: ~accepted}, transform)
     run_available(stream, writer, checkpoint)

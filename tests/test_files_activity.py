@@ -134,3 +134,15 @@ def test_csv_combine_edge_shards(spark, tmp_path):
     assert got == [("1", "x, y"), ("2", "two\nlines"), ("3", None)]
     written = list((tmp_path / "out").glob("*.csv"))
     assert len(written) == 1 and written[0].read_text().count("id,text") == 1
+
+
+def test_csv_shards_with_a_further_column_fail(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,t\n1,x\n")
+    (tmp_path / "b.csv").write_text("id,t,u\n2,y,z\n")
+    with pytest.raises(ValueError, match="different headers"):
+        files.combine_csv(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+def test_corpus_keeps_files_with_invalid_bytes(spark, tmp_path):
+    (tmp_path / "a.txt").write_bytes(b"caf\xe9!")
+    assert files.scan_corpus(spark, str(tmp_path)).first()["text"] == "caf\ufffd!"

@@ -37,15 +37,39 @@ def test_restart_adds_nothing(spark, small_dir, tmp_path):
     assert spark.table(name).count() == first
     # A new file arriving later is picked up once.
     shutil.copy(os.path.join(small_dir, "ingest_messages.parquet"), folder / "ingest_messages-2.parquet")
-    spark.read.parquet(str(folder / "ingest_messages-2.parquet"))
-    streams.load_people_stream(spark, str(folder), name, ckpt)
-    assert spark.table(name).count() == first
+    for _ in range(2):
+        streams.load_people_stream(spark, str(folder), name, ckpt)
+        assert spark.table(name).count() == 2 * first
+
+
+def test_table_stored_as_folder_gives_the_same_rows(spark, small_dir, tmp_path):
+    messages = spark.read.parquet(os.path.join(small_dir, "ingest_messages.parquet"))
+    messages.repartition(3).write.parquet(str(tmp_path / "ingest_messages.parquet"))
+    one, many = (sorted(map(tuple, streams.people_stream_append(spark, d).collect())) for d in (small_dir, str(tmp_path)))
+    assert one == many
+
+
+def test_stream_without_rows_leaves_an_empty_table(spark, small_dir, tmp_path):
+    messages = spark.read.parquet(os.path.join(small_dir, "ingest_messages.parquet"))
+    messages.limit(0).write.parquet(str(tmp_path / "ingest_messages.parquet"))
+    assert streams.people_stream_append(spark, str(tmp_path)).count() == 0
+    assert streams.json_stream_ingest(spark, str(tmp_path)).count() == 0
+
+
+def test_event_timestamps_need_a_full_date(spark):
+    # Made-up values of the JSON field, with the instant in UTC that each stands for.
+    cases = {'"10:15"': None, "2024": None, '"2024-03-01T10:15:00"': "2024-03-01 10:15:00",
+             '"2024-03-01T10:15:00+02:00"': "2024-03-01 08:15:00", '"2024-03-01"': "2024-03-01 00:00:00"}
+    rows = [(k, f'{{"timestamp": {value}, "event_type": "view", "user_id": 1}}') for k, value in enumerate(cases)]
+    found = ingest.validate_events(spark.createDataFrame(rows, "msg_offset long, payload string")).orderBy("msg_offset")
+    assert [r[0] for r in found.selectExpr("CAST(event_ts AS string)").collect()] == list(cases.values())
 
 
 def test_replayed_batch_replaces_itself(spark):
     name = f"{run_namespace(spark, 'replay')}.t"
     write = ingest.batch_table_writer({name: None})
     batch = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    ingest.create_sinks(batch, [name])
     write(batch, 0)
     write(batch, 0)
     write(batch.limit(1), 1)

@@ -157,8 +157,7 @@ def test_hashed_search_path_recall(spark, mid_dir):
     from lakeworks.plans.common import read_table
     vec = read_table(spark, mid_dir, "embeddings")
     exact = {(r.query_id, r.neighbor_id) for r in retrieval.knn_self_join(vec, "vec_id", "embedding", 5).collect()}
-    approx = retrieval.approx_knn_self_join(vec, "vec_id", "embedding", 5, tables=12, bucket_rows=32,
-                                            exact_below=0).collect()
+    approx = retrieval.approx_knn_self_join(vec, "vec_id", "embedding", 5, tables=12, bucket_rows=32).collect()
     assert sum((r.query_id, r.neighbor_id) in exact for r in approx) / len(exact) >= 0.9
     truth = {(r.query_id, r.rank): r.distance for r in retrieval.knn_self_join(vec, "vec_id", "embedding", 5).collect()}
     assert all(r.distance >= truth[(r.query_id, 1)] - 1e-9 for r in approx)
@@ -191,3 +190,43 @@ def test_rate_lookup_cases(spark):
                    4: (None, None, "no_rate"), 5: ("2024-03-04", 0.91, None), 6: (None, None, "invalid_currency"),
                    7: (None, None, "invalid_date"), 8: (None, None, "invalid_date"), 9: (None, None, "no_rate"),
                    10: (None, None, "invalid_currency")}
+
+
+def test_only_visible_parts_of_an_email_are_read():
+    # A made-up message: an attachment in upper case, an enclosed message, and an inline part with a misleading name.
+    raw = b"""Subject: =?utf-8?B?Z29vZP8=?= news
+MIME-Version: 1.0
+Content-Type: multipart/mixed; boundary=b
+
+--b
+Content-Type: text/plain
+Content-Disposition: ATTACHMENT; filename=a.txt
+
+hidden
+--b
+Content-Type: message/rfc822
+
+Subject: inner
+
+enclosed
+--b
+Content-Type: text/plain
+Content-Disposition: inline; filename="attachment.txt"
+
+shown
+--b--
+"""
+    assert text.message_text(raw) == "Subject: good news\nshown\n"
+
+
+def test_equal_vectors_give_the_smallest_ids(spark):
+    vectors = spark.createDataFrame([(k, [1.0, 2.0]) for k in range(60)], "id long, v array<double>")
+    found = retrieval.knn_self_join(vectors, "id", "v", 5, query_rows=16, cand_rows=16)
+    for row in found.groupBy("query_id").agg(F.sort_array(F.collect_list("neighbor_id")).alias("ids")).collect():
+        assert row["ids"] == [k for k in range(6) if k != row["query_id"]][:5]
+
+
+def test_hits_must_be_one_whole_array(spark):
+    cases = ['[{"id": 1, "title": "a"}, 5]', '[{"id": 1, "title": "a"}] more', "{}", None]
+    found = retrieval.assemble_context(spark.createDataFrame(list(enumerate(cases)), "k int, hits string")).orderBy("k")
+    assert [(r["hit_count"], r["context"]) for r in found.collect()] == [(2, "a"), (0, ""), (0, ""), (0, "")]
