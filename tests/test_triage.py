@@ -2,7 +2,6 @@ import io
 import json
 import zipfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from lakeworks.functions import documents
