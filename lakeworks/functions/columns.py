@@ -64,3 +64,8 @@ def whole_json(c: Column | str) -> Column:
     text = F.col(c) if isinstance(c, str) else c
     values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
     return F.when(F.size(values) == 1, F.get(values, 0))
+
+
+def utc_date(timestamp: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_of(timestamp)) / F.lit(86_400_000_000)).cast("int"))

@@ -1,11 +1,8 @@
 """Request-category classifier trained on labelled samples, with held-out folds.
 
-Features are counts of word unigrams and bigrams of the body over a vocabulary
-learnt from the training rows, keeping only terms found in at least
-``min_df`` of the documents (rare words are noise in short labelled sets).
-The model is multinomial naive Bayes: the vocabulary and each fit are single
-aggregation passes, so training cost grows linearly with the data, and the
-vocabulary shipped to the executors is capped at ``vocab_size`` terms.
+Features are counts of all word unigrams and bigrams of the body, hashed to a fixed number of
+columns, so no vocabulary is built and no term is left out. The model is complement naive Bayes: each fit is
+one aggregation pass, and the model's size doesn't depend on the data. Little smoothing is used, as it is added for every hashed column.
 """
 
 from __future__ import annotations
@@ -42,12 +39,11 @@ def labelled_samples(samples: DataFrame, key: str = "file_name", text: str = "te
 
 
 def cross_validated_predictions(samples: DataFrame, key: str = "file_name", folds: int = 5,
-                                min_df: float = 0.05, vocab_size: int = 1 << 18,
-                                smoothing: float = 1.0) -> DataFrame:
+                                features: int = 1 << 18, smoothing: float = 1e-3) -> DataFrame:
     """(key, label, predicted): each sample predicted by a model that never saw its fold."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+    from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 
     # Every fold fits three stages on these rows; materialise them once in the
     # checkpoint folder instead of re-tokenising the texts for every fit.
@@ -58,8 +54,8 @@ def cross_validated_predictions(samples: DataFrame, key: str = "file_name", fold
         test = data.filter(F.col("_fold") == f)
         pipeline = Pipeline(stages=[
             StringIndexer(inputCol="label", outputCol="_y", handleInvalid="keep"),
-            CountVectorizer(inputCol="_terms", outputCol="features", minDF=min_df, vocabSize=vocab_size),
-            NaiveBayes(featuresCol="features", labelCol="_y", smoothing=smoothing, modelType="multinomial",
+            HashingTF(inputCol="_terms", outputCol="features", numFeatures=features),
+            NaiveBayes(featuresCol="features", labelCol="_y", smoothing=smoothing, modelType="complement",
                        predictionCol="_pred"),
         ])
         model = pipeline.fit(train)

@@ -10,7 +10,7 @@ structs (``contacts.value`` is the ``value`` of every element).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -194,3 +194,15 @@ def schema_fields(schema: T.StructType, prefix: tuple[str, ...] = ()) -> list[tu
         if isinstance(dt, T.StructType):
             out.extend(schema_fields(dt, path))
     return out
+
+
+def lookup_fields(schemas: Mapping[str, T.StructType], paths: Sequence[str]) -> list[tuple[str, str, str | None, str | None]]:
+    """(name, path, type, mode) for every schema and requested path; type and mode are None where a schema lacks the path.
+
+    Names match exactly. Back-quotes enclose a name that holds a dot.
+    """
+    rows = []
+    for name, schema in schemas.items():
+        known = {path: (kind, mode) for path, kind, mode in schema_fields(schema)}
+        rows += [(name, path, *known.get(join_path(split_path(path)), (None, None))) for path in paths]
+    return rows

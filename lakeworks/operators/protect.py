@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from lakeworks.functions.columns import keep_last_mask, suffix_mask
 from lakeworks.operators.nested import path_column, split_path, transform_paths
+from lakeworks.operators.tables import quote_name
 
 
 def define_sql_function(spark: SparkSession, name: str, params: str, returns: str, body: str) -> None:
@@ -111,17 +112,15 @@ def row_policy(df: DataFrame, grants: Mapping[str, Sequence[Column]], principal:
     return df.filter(F.coalesce(cond, F.lit(False)))
 
 
-def restricted_view(df: DataFrame, name: str, predicate: Column | None = None,
-                    masks: Mapping[str, Callable[[Column], Column]] | None = None,
-                    columns: Sequence[str] | None = None) -> DataFrame:
-    """Publish a filtered and masked view of ``df`` under ``name`` (create or replace)."""
-    out = df.filter(predicate) if predicate is not None else df
-    if masks:
-        out = out.withColumns({c: fn(F.col(c)) for c, fn in masks.items()})
-    if columns:
-        out = out.select(*columns)
-    out.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def restricted_view(spark: SparkSession, name: str, source: str, columns: Mapping[str, str], predicate: str = "true") -> DataFrame:
+    """Publish the catalog view ``name`` (create or replace), which every session of the catalog can read.
+
+    ``source`` is a table name or a file relation such as ``parquet.`/data/people.parquet```. ``columns`` maps each column of the view to
+    its SQL expression; rows for which ``predicate`` is not true are hidden.
+    """
+    shown = ", ".join(f"{expression} AS `{column}`" for column, expression in columns.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {quote_name(name)} AS SELECT {shown} FROM {source} WHERE {predicate}")
+    return spark.table(name)
 
 
 def leaf(path: str) -> Column:

@@ -34,10 +34,36 @@ def _first_branch(t):
     return t
 
 
-def avro_fields(schema, prefix: tuple[str, ...] = ()) -> list[tuple[str, str, str]]:
-    """(field_path, type, mode) for every field of an Avro record, nested fields after their parent."""
+def _full_name(name: str, namespace: str) -> str:
+    return name if "." in name or not namespace else f"{namespace}.{name}"
+
+
+def _named_types(schema, namespace: str = "") -> dict[str, tuple[dict, str]]:
+    """Every record, enum and fixed type that a schema defines, by full name, with the namespace inside it."""
+    if isinstance(schema, list):
+        return {name: found for branch in schema for name, found in _named_types(branch, namespace).items()}
+    if not isinstance(schema, dict):
+        return {}
+    named = {}
+    if "name" in schema and schema.get("type") in ("record", "enum", "fixed"):
+        full = _full_name(schema["name"], schema.get("namespace", namespace))
+        namespace = full.rpartition(".")[0]
+        named[full] = (schema, namespace)
+    inner = [field["type"] for field in schema.get("fields", [])] + [schema.get(k) for k in ("type", "items", "values")]
+    return named | _named_types(inner, namespace)
+
+
+def avro_fields(schema) -> list[tuple[str, str, str]]:
+    """(field_path, type, mode) for every field of an Avro record, nested fields after their parent.
+
+    A type that is used again by its name counts as if written out there. A record inside itself is listed without its fields.
+    """
     if isinstance(schema, str):
         schema = json.loads(schema)
+    return _record_fields(schema, schema.get("namespace", ""), (), _named_types(schema), [schema])
+
+
+def _record_fields(schema: dict, namespace: str, prefix: tuple[str, ...], named: dict, around: list[dict]) -> list[tuple[str, str, str]]:
     out = []
     for field in schema.get("fields", []):
         path = prefix + (field["name"],)
@@ -45,14 +71,18 @@ def avro_fields(schema, prefix: tuple[str, ...] = ()) -> list[tuple[str, str, st
         mode = "NULLABLE"
         if isinstance(t, dict) and t.get("type") == "array":
             t, mode = _first_branch(t["items"]), "REPEATED"
+        inside = namespace
+        if isinstance(t, str) and t not in AVRO_PRIMITIVES:
+            t, inside = named.get(_full_name(t, namespace), (t, namespace))
         if isinstance(t, dict):
             logical = t.get("logicalType")
             kind = AVRO_LOGICAL.get(logical) or AVRO_PRIMITIVES.get(t.get("type"), "STRING")
         else:
             kind = AVRO_PRIMITIVES.get(t, "STRING")
         out.append((join_path(path), kind, mode))
-        if kind == "RECORD":
-            out.extend(avro_fields(t, path))
+        if kind == "RECORD" and not any(t is outer for outer in around):
+            inside = t.get("namespace", inside)
+            out.extend(_record_fields(t, inside, path, named, [*around, t]))
     return out
 
 

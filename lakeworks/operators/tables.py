@@ -192,14 +192,17 @@ def register_table(spark: SparkSession, name: str, path: str, load_id: int | Non
 
     The files are registered in place as ``<name>_files``; the pinned name is a
     view that keeps rows with ``_load_id <= load_id`` (pruned to those partition
-    folders), so later loads of the original never show through.
+    folders) from files that were there at the time. So later appends to the original never show through, even those
+    that repeat an old load.
     """
     if load_id is None:
         return external_table(spark, name, path, file_format)
     files = f"{name}_files"
     external_table(spark, files, path, file_format)
-    spark.sql(f"CREATE OR REPLACE VIEW {quote_name(name)} AS "
-              f"SELECT * FROM {quote_name(files)} WHERE `{LOAD_ID}` <= {int(load_id)}")
+    pinned = spark.table(files).where(F.col(LOAD_ID) <= load_id)
+    newest = pinned.agg(F.unix_micros(F.max("_metadata.file_modification_time"))).first()[0] or 0
+    spark.sql(f"CREATE OR REPLACE VIEW {quote_name(name)} AS SELECT * FROM {quote_name(files)} "
+              f"WHERE `{LOAD_ID}` <= {int(load_id)} AND _metadata.file_modification_time <= timestamp_micros({newest})")
     return spark.table(name)
 
 

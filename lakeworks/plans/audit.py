@@ -11,7 +11,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeworks.operators import audit
+from lakeworks.operators import audit, lineage
 from lakeworks.plans.common import read_table, utc
 
 
@@ -207,3 +207,24 @@ DUPLICATE_DELIVERY_REPORT_SQL = """
 SELECT insertId, count(*) AS copies, first(resource.labels.bucket_name) AS bucket_name
 FROM audit_entries GROUP BY insertId HAVING count(*) > 1
 """
+
+
+def object_read_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every read of a stored object, who last wrote the object before and when."""
+    return lineage.last_writers(read_table(spark, data_dir, "audit_entries"))
+
+
+OBJECT_READ_LINEAGE_SQL = """
+WITH calls AS (
+  SELECT insertId, timezone('UTC', "timestamp") AS "timestamp", resource.labels.bucket_name AS bucket_name,
+         protoPayload.resourceName AS resource_name, protoPayload.authenticationInfo.principalEmail AS principal,
+         protoPayload.methodName AS method
+  FROM audit_entries WHERE resource.type = 'storage_bucket'),
+writes AS (
+  SELECT bucket_name, resource_name, "timestamp" AS written_at, arg_max(struct_pack(p := principal), insertId).p AS writer
+  FROM calls WHERE method IN ('storage.objects.create', 'storage.objects.insert') AND resource_name <> ''
+  GROUP BY ALL)
+SELECT r.insertId, r."timestamp", r.bucket_name, r.resource_name, r.principal AS reader, w.written_at, w.writer
+FROM (SELECT * FROM calls WHERE method = 'storage.objects.get') r ASOF LEFT JOIN writes w
+  ON r.bucket_name = w.bucket_name AND r.resource_name = w.resource_name AND r."timestamp" >= w.written_at
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.operators import schemas
+from lakeworks.operators import nested, schemas
 from lakeworks.plans.common import read_table
 from lakeworks.plans.tables import PROJECT_TABLES
 from lakeworks.session import run_dir
@@ -41,3 +41,15 @@ SELECT user_id, name, CAST(age AS BIGINT) AS age, is_active, address, phone_numb
        signup_date, timezone('UTC', last_login) AS last_login, credit_cents
 FROM user_profiles
 """
+
+
+# Fields that loads of different tables are checked for.
+LOOKUP_PATHS = ["id", "name", "age", "timestamp", "phone_numbers", "contacts.value", "resource.labels.bucket_name",
+                "personalInfo", "personalInfo.first_name", "personalInfo.bankDetails.account.ifsc", "personalInfo.salary",
+                "meta.`ingest.batch`"]
+
+
+def schema_path_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse type and mode of chosen field paths in every project table, NULL where a table lacks the field."""
+    found = nested.lookup_fields({t: read_table(spark, data_dir, t).schema for t in PROJECT_TABLES}, LOOKUP_PATHS)
+    return spark.createDataFrame(found, "table_name string, field_path string, type string, mode string")

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeworks.functions.columns import suffix_mask as suffix_mask_col
 from lakeworks.operators import nested, protect, tables
-from lakeworks.plans.common import read_table
+from lakeworks.plans.common import read_table, table_path
 from lakeworks.session import run_namespace
 
 ACCOUNT_NO = "personalInfo.bankDetails.account.accountNo"
@@ -197,10 +196,9 @@ WHERE department = 'arts' OR college = 'Kestrel Polytechnic'
 
 def restricted_view_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish people_adult: adults only, names masked."""
-    people = read_table(spark, data_dir, "person_loads")
-    return protect.restricted_view(people, "people_adult", predicate=F.col("age") >= 18,
-                                   masks={"name": suffix_mask_col},
-                                   columns=["id", "name", "age", "_load_id"])
+    name = f"{run_namespace(spark, 'published')}.people_adult"
+    masked = {"id": "id", "name": "concat('****', substring(name, -5, 5))", "age": "age", "_load_id": "_load_id"}
+    return protect.restricted_view(spark, name, f"parquet.`{table_path(data_dir, 'person_loads')}`", masked, "age >= 18")
 
 
 RESTRICTED_VIEW_PUBLISH_SQL = """

@@ -105,6 +105,31 @@ FROM o
 """
 
 
+def accepted_people(messages: DataFrame) -> DataFrame:
+    """The person rows of the messages with an integer id and, if any, an integer age."""
+    return ingest.validate_people(messages).where("valid").select("msg_offset", "id", "name", "age")
+
+
+def load_current_people(spark: SparkSession, data_dir: str, table: str, checkpoint: str) -> None:
+    """One availableNow run of the people stream that brings ``table`` up to date."""
+    ingest.stream_upsert(_message_stream(spark, data_dir, "people"), table, checkpoint, "id", "msg_offset", accepted_people)
+
+
+def people_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one current row per person from the people stream; the latest message replaces earlier ones whole."""
+    name = f"{run_namespace(spark, 'people_current')}.people_current"
+    load_current_people(spark, data_dir, name, run_dir(spark, "people-current-checkpoint"))
+    return spark.table(name).select("id", "name", "age", "msg_offset")
+
+
+PEOPLE_STREAM_UPSERT_SQL = f"""
+WITH people AS ({REQUIRED_COLUMN_VALIDATION_SQL})
+SELECT id, arg_max(struct_pack(v := name), msg_offset).v AS name, arg_max(struct_pack(v := age), msg_offset).v AS age,
+       max(msg_offset) AS msg_offset
+FROM people WHERE valid GROUP BY id
+"""
+
+
 def load_events_stream(spark: SparkSession, data_dir: str, good: str, bad: str, checkpoint: str) -> None:
     """One availableNow run of the events stream into the events and rejects tables."""
     stream = _message_stream(spark, data_dir, "events")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.functions.columns import utc_date
 from lakeworks.operators import relational, tables, versions
 from lakeworks.operators.tables import LOAD_ID, LOADED_AT
 from lakeworks.plans.common import read_table, utc
@@ -109,8 +110,7 @@ UNION ALL SELECT 'people_b', count(*) FROM person_loads
 def partitioned_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write person rows partitioned by the UTC date of their load; rows per date."""
     loads = read_table(spark, data_dir, "person_loads").select(*PERSON_COLUMNS)
-    dated = loads.withColumn("load_date", F.date_from_unix_date(
-        F.floor(F.unix_micros(LOADED_AT) / F.lit(86_400_000_000)).cast("int")))
+    dated = loads.withColumn("load_date", utc_date(LOADED_AT))
     name = f"{run_namespace(spark, 'dated')}.person_by_date"
     return tables.partitioned_load(dated, name, "load_date")
 

@@ -236,6 +236,20 @@ def build_index(samples: DataFrame, guidelines: DataFrame,
                             "category", "subcategory", "mainask"), encoder)
 
 
+def refresh_index(index: DataFrame, samples: DataFrame, guidelines: DataFrame, encoder: retrieval.HashedTfidfEncoder) -> DataFrame:
+    """The retrieval index of today's texts, with vectors taken from an earlier ``index`` where a chunk is unchanged.
+
+    A chunk is unchanged when file name, offset and text are. Only the others go to the encoder; ``embedded_now``
+    marks them. Chunks of texts that are gone or shorter now are left out, and labels are always today's.
+    """
+    chunk = ["filename", "offset", "document"]
+    rows = cut_lineage(index_rows(samples, guidelines).join(index.select(*chunk, "embedding"), chunk, "left"))
+    columns = ["id", *chunk, "embedding", "category", "subcategory", "mainask"]
+    kept = rows.where("embedding IS NOT NULL").select(*columns, F.lit(False).alias("embedded_now"))
+    new = encoder.transform(rows.where("embedding IS NULL").drop("embedding"), "document")
+    return kept.unionByName(new.select(*columns, F.lit(True).alias("embedded_now")))
+
+
 def relative_corpus(spark: SparkSession, root: str, base: str | None = None, suffix: str = ".txt") -> DataFrame:
     """(name, text) per file under ``root``, named by its path relative to ``base`` (default ``root``)."""
     tail = re.sub(r"^[a-z][a-z0-9+.-]*:", "", (base or root).rstrip("/"))

@@ -223,3 +223,27 @@ def stream_split(stream: DataFrame, good_table: str, reject_table: str, accepted
     create_sinks(stream, [good_table, reject_table], transform)
     writer = batch_table_writer({good_table: accepted, reject_table: ~accepted}, transform)
     run_available(stream, writer, checkpoint)
+
+
+def latest_rows(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """For each ``key`` the whole row with the greatest ``order``."""
+    whole = F.struct(*[F.col(f"`{c}`") for c in rows.columns])
+    return rows.groupBy(key).agg(F.max_by(whole, order).alias("_row")).select("_row.*")
+
+
+def stream_upsert(stream: DataFrame, table: str, checkpoint: str, key: str, order: str,
+                  transform: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Keep ``table`` with one current row per ``key``: the one with the greatest ``order`` of all messages so far.
+
+    Each micro-batch adds its latest row per key to ``<table>_changes``, and ``table`` is a view of the latest change per key. So a
+    batch costs no rewrite of earlier rows, a replayed batch replaces its own changes, and neither the cut into
+    batches nor the order of messages matters.
+    """
+    def changes(batch: DataFrame) -> DataFrame:
+        return latest_rows(transform(batch) if transform else batch, key, order)
+
+    stream_append(stream, f"{table}_changes", checkpoint, changes)
+    spark = stream.sparkSession
+    columns = [f"`{c}`" for c in spark.table(f"{table}_changes").columns if c != BATCH_ID]
+    spark.sql(f"CREATE OR REPLACE VIEW {quote_name(table)} AS SELECT latest.* FROM (SELECT max_by(struct({', '.join(columns)}), "
+              f"`{order}`) AS latest FROM {quote_name(table + '_changes')} GROUP BY `{key}`)")

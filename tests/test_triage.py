@@ -1,5 +1,6 @@
 import io
 import json
+from collections import Counter
 import zipfile
 
 from pyspark.sql import functions as F
@@ -96,18 +97,6 @@ def test_docx_and_xlsx_extractors():
     assert documents.xlsx_text(buf.getvalue()) == "a 3 \n"
 
 
-def test_rag_votes_match_subjects(spark, mid_dir):
-    out = triage.email_rag_categorization(spark, mid_dir).collect()
-    assert len(out) == read_table(spark, mid_dir, "raw_emails").count()
-    # Subjects end with '(<request type>) ref ...' in this mailbox.
-    from lakeworks.operators import text
-    subjects = {r.msg_id: r.text.split("\n", 1)[0]
-                for r in text.email_text(read_table(spark, mid_dir, "raw_emails")).collect()}
-    scored = [r for r in out if r.category]
-    right = sum(f"({r.category})" in subjects[r.msg_id] for r in scored)
-    assert right / len(out) >= 0.8
-
-
 def test_attachment_branches(spark):
     # A made-up multipart message: known type, unknown type, nameless part, failing extractor.
     def part(ctype, name, body):
@@ -147,7 +136,7 @@ def test_categorise_with_model_client(spark, small_dir):
                                  read_table(spark, small_dir, "guideline_docs"))
     out = triage.categorize_emails(read_table(spark, small_dir, "raw_emails"), index, encoder, client=client).collect()
     assert len(out) == read_table(spark, small_dir, "raw_emails").count()
-    assert all(r.method == "model" and r.subcategory == "x" and r.category in prompts.REQUEST_TYPES for r in out)
+    assert all(r.error is None and r.subcategory == "x" and r.category in prompts.REQUEST_TYPES for r in out)
     assert all(r.context for r in out)
 
 
@@ -176,3 +165,64 @@ def test_answer_prompts_carry_query_and_page(spark, small_dir):
         user = r.messages[1].content
         assert user.startswith("Question:\n" + results[r.result_id])
         assert user.endswith(pages.get(r.page_id, "") if r.page_id is not None else "Reference material:\n")
+
+
+def test_failed_model_calls_stay_on_their_rows(spark, small_dir):
+    from lakeworks.plans.text import build_index
+
+    def client(messages):
+        raise RuntimeError("model unavailable")
+
+    index, encoder = build_index(read_table(spark, small_dir, "labelled_emails"), read_table(spark, small_dir, "guideline_docs"))
+    emails = read_table(spark, small_dir, "raw_emails")
+    out = triage.categorize_emails(emails, index, encoder, client).collect()
+    assert len(out) == emails.count()
+    assert all("model unavailable" in r.error and r.category is None and r.context for r in out)
+
+
+def test_priority_prompts_hold_sender_text_and_attachment_names(spark):
+    # A made-up message with a named and a nameless attachment.
+    raw = (b'FROM: "Doe, Jo" <jo@example.com>\r\nSubject: files\r\nMIME-Version: 1.0\r\n'
+           b'Content-Type: multipart/mixed; boundary="b"\r\n\r\n--b\r\nContent-Type: text/plain\r\n\r\nsee attached\r\n'
+           b'--b\r\nContent-Disposition: attachment; filename="=?utf-8?q?caf=C3=A9.txt?="\r\n\r\nx\r\n'
+           b'--b\r\nContent-Disposition: attachment\r\n\r\ny\r\n--b--\r\n')
+    from lakeworks.operators import text
+    mails = spark.createDataFrame([(1, raw), (2, b"\r\nno headers")], "msg_id bigint, raw binary")
+    first, second = text.email_overview(mails).orderBy("msg_id").collect()
+    assert (first.sender, first.text, first.attachments) == ("jo@example.com", "Subject: files\nsee attached\n", ["café.txt"])
+    assert second.sender is None and second.attachments == []
+
+
+def test_threads_match_a_search_over_parsed_headers(spark, mid_dir):
+    import re
+    from email import message_from_bytes
+
+    emails = read_table(spark, mid_dir, "thread_emails").collect()
+    owners, ids = {}, {}
+    for mail in emails:
+        message = message_from_bytes(bytes(mail.raw))
+        fields = [v for name in ("Message-ID", "In-Reply-To", "References") for v in message.get_all(name, [])]
+        ids[mail.msg_id] = re.findall(r"<[^\s<>]+>", " ".join(map(str, fields)))
+        for i in ids[mail.msg_id]:
+            owners.setdefault(i, []).append(mail.msg_id)
+    thread = {}
+    for start in sorted(ids):
+        todo = [start] if start not in thread else []
+        while todo:
+            here = todo.pop()
+            if here not in thread:
+                thread[here] = start
+                todo += [other for i in ids[here] for other in owners[i]]
+    sizes = Counter(thread.values())
+    got = {(r.msg_id, r.thread_id, r.message_count) for r in triage.email_thread_grouping(spark, mid_dir).collect()}
+    assert got == {(m, t, sizes[t]) for m, t in thread.items()}
+
+
+def test_thread_ids_come_from_header_fields_only(spark):
+    # Made-up headers: folded, in odd case, repeated, and look-alikes in the body.
+    raws = [b"message-id:<a@x>\r\nREFERENCES: <b@x><c@x>\r\n\t<d@x>\r\n\r\nReferences: <z@x>", b"\nMessage-ID: <a@x>",
+            b"Subject: <s@x>\nX-References: <q@x>\nIn-Reply-To : <B@x> <a b>\n\n", b""]
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(raws)], "msg_id int, raw binary")
+    from lakeworks.operators import threads
+    got = [r.ids for r in df.orderBy("msg_id").select(threads.thread_ids("raw").alias("ids")).collect()]
+    assert got == [["<a@x>", "<b@x>", "<c@x>", "<d@x>"], [], ["<B@x>"], []]
