@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from lakeworks.functions.columns import utc_date
 from lakeworks.operators import relational, tables, versions
 from lakeworks.operators.tables import LOAD_ID, LOADED_AT
-from lakeworks.plans.common import read_table, utc
+from lakeworks.plans.common import read_table, table_path, utc
 from lakeworks.session import run_namespace
+from lakeworks.sources.files import scan_parquet
 
 PERSON_COLUMNS = ["id", "name", "age", "gender", LOAD_ID, LOADED_AT]
 
@@ -55,7 +56,7 @@ FROM person_loads
 
 def parquet_files_to_lake_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose the user Parquet file as a view and materialise it once as users_copy."""
-    users = spark.read.parquet(f"{data_dir.rstrip('/')}/user_profiles.parquet")
+    users = scan_parquet(spark, table_path(data_dir, "user_profiles"))
     name = f"{run_namespace(spark, 'users')}.users_copy"
     tables.create_table_as(spark, name, "SELECT * FROM users_src", views={"users_src": users})
     return spark.table(name)

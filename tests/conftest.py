@@ -20,7 +20,7 @@ def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
     session = build_session("local[8]", "lakeworks-tests", conf)
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="lakeworks-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakeworks-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
