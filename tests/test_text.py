@@ -163,6 +163,20 @@ def test_hashed_search_path_recall(spark, mid_dir):
     assert all(r.distance >= truth[(r.query_id, 1)] - 1e-9 for r in approx)
 
 
+def test_approximate_recall_of_a_large_table(spark):
+    # Random vectors are the hardest case: no neighbour is much closer than the others.
+    import numpy as np
+    import pandas as pd
+    vectors = np.random.default_rng(3).standard_normal((32_768, 64)).astype(np.float32)
+    df = spark.createDataFrame(pd.DataFrame({"id": range(len(vectors)), "v": list(vectors)}), "id bigint, v array<float>")
+    found = retrieval.approx_knn_self_join(df.repartition(8), "id", "v", 5).filter("query_id % 64 = 0").collect()
+    queries = np.arange(0, len(vectors), 64)
+    distances = (vectors ** 2).sum(1) - 2 * vectors[queries] @ vectors.T
+    distances[np.arange(len(queries)), queries] = np.inf
+    truth = {(q, n) for q, near in zip(queries, np.argsort(distances, axis=1)[:, :5]) for n in near}
+    assert sum((r.query_id, r.neighbor_id) in truth for r in found) / len(truth) >= 0.9
+
+
 def test_folded_and_encoded_subjects(spark):
     # Made-up headers: a folded plain subject and a folded pair of encoded words.
     raws = [(1, b"Subject: part one\r\n part two\r\n\r\nbody"),
