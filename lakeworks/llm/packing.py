@@ -7,7 +7,6 @@ finds its place in it by its rank among the pieces of its length.
 
 from __future__ import annotations
 
-import zlib
 from base64 import b64decode
 from collections import defaultdict
 from collections.abc import Iterator
@@ -55,7 +54,7 @@ def plan_packs(histogram: dict[int, int], capacity: int) -> list[tuple[int, int,
     return places
 
 
-def ranked(pieces: DataFrame, by: str, order: list[str], rows_per_group: int = 100_000) -> DataFrame:
+def ranked(pieces: DataFrame, by: str, order: list[str], rows_per_group: int = 10_000) -> DataFrame:
     """``pieces`` with ``rank``, their number from 0 among the rows with an equal value of ``by``.
 
     Rows are numbered within hashed groups of about ``rows_per_group`` rows, which then get an offset each; so a value
@@ -95,41 +94,38 @@ def byte_encoding(path: str) -> tiktoken.Encoding:
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
-                 capacity: int = 1024, with_ids: bool = True) -> DataFrame:
+                 capacity: int = 1024) -> DataFrame:
     """Every document's token ids with ``end_id`` after them, cut every ``capacity`` tokens.
 
     ``ranks_file`` lists a byte-level BPE vocabulary: base64 of each token, and its rank.
 
     Returns one row per piece: the id, ``start`` (the document's tokens before the piece), ``length``, ``doc_tokens``,
-    ``ids_crc32`` and, if asked for, ``ids`` as little-endian unsigned 32-bit integers. A null text counts as empty.
+    ``ids`` as little-endian unsigned 32-bit integers, and their checksum ``ids_crc32``. A null text counts as empty.
     """
     name = ship_tokenizer(docs, ranks_file)
     step = 4 * capacity
 
-    @F.pandas_udf("doc_tokens long, crcs array<long>, ids binary")
+    @F.pandas_udf("doc_tokens long, pieces array<binary>")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoding = byte_encoding(name)
         for texts in batches:
             data = [as_bytes(np.append(encoding.encode_to_numpy(t, allowed_special="all"), end_id)) for t in texts]
             yield pd.DataFrame({"doc_tokens": [len(d) // 4 for d in data],
-                                "crcs": [[zlib.crc32(d[at:at + step]) for at in range(0, len(d), step)] for d in data],
-                                "ids": data if with_ids else None})
+                                "pieces": [[d[at:at + step] for at in range(0, len(d), step)] for d in data]})
 
     rows = docs.select(id_col, encoded(F.coalesce(text_col, F.lit(""))).alias("doc")).select(
-        id_col, "doc.doc_tokens", "doc.ids", F.posexplode("doc.crcs").alias("piece", "ids_crc32"))
-    start = F.col("piece").cast("long") * capacity
-    pieces = rows.select(id_col, start.alias("start"), F.least(F.lit(capacity), F.col("doc_tokens") - start).alias("length"),
-                         "doc_tokens", "ids_crc32", F.substring("ids", start.cast("int") * 4 + 1, F.lit(step)).alias("ids"))
-    return pieces if with_ids else pieces.drop("ids")
+        id_col, "doc.doc_tokens", F.posexplode("doc.pieces").alias("piece", "ids"))
+    return rows.select(id_col, (F.col("piece").cast("long") * capacity).alias("start"),
+                       (F.length("ids") / 4).cast("long").alias("length"), "doc_tokens", "ids", F.crc32("ids").alias("ids_crc32"))
 
 
 def pack_documents(docs: DataFrame, ranks_file: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text",
-                   capacity: int = 1024, with_ids: bool = True) -> DataFrame:
+                   capacity: int = 1024) -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` tokens.
 
     Returns the pieces of ``token_pieces`` with ``sequence_id`` and ``offset``. The pieces of a sequence follow each
     other without gaps; what is missing to ``capacity`` at its end is padding. Each token lies in exactly one piece.
     Repeated rows are packed once each.
     """
-    pieces = stored(token_pieces(docs, ranks_file, end_id, id_col, text_col, capacity, with_ids), "pieces")
+    pieces = stored(token_pieces(docs, ranks_file, end_id, id_col, text_col, capacity), "pieces", compression="zstd")
     return pack_pieces(pieces, [id_col, "start", "ids_crc32"], capacity)

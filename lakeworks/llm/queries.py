@@ -41,13 +41,14 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack(docs: DataFrame) -> DataFrame:
-    """Where each piece of each tokenised document lies in sequences of 1,024 tokens."""
-    return packing.pack_documents(docs, _tokenizer(BYTE_RANKS), end_id=0, capacity=1024, with_ids=False)
+    """The token ids of each piece of each document, and where it lies in sequences of 1,024 tokens."""
+    return packing.pack_documents(docs, _tokenizer(BYTE_RANKS), end_id=0, capacity=1024)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 1,024 tokens."""
-    return pack(read_table(spark, data_dir, "documents"))
+    """All documents packed into sequences of 1,024 tokens, with a checksum of each piece's ids."""
+    packed = pack(read_table(spark, data_dir, "documents"))
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, strategies as st
 from tokenizers import Tokenizer
 
-from lakeworks.llm import bpe, packing, token_files
+from lakeworks.llm import bpe, packing, queries, token_files
 
 PARTS = ["  ", " ", "\n", "\t", "<|endoftext|>", "a", "aaaa", "the", "'s", "'ll", "é", "é", "漢字", "12", "½", "!!", " ",
          "\x1c", "\x85", "　", "😀", "İ", "ß", "\0", "<|", "|>", "\r\n", "Σ", "ΑΣ", "<|startoftext|>", "Ａ"]
@@ -67,6 +67,15 @@ def test_packed_pieces_hold_all_tokens(docs, tokenizer_dir):
     assert not packing.pack_documents(docs.limit(0), os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")).count()
 
 
+def test_sequences_hold_the_ids_of_all_documents(docs, tokenizer_dir, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", tokenizer_dir)
+    found = {}
+    for p in sorted(queries.pack(docs.where("doc_id IS NOT NULL").distinct()).collect(), key=lambda p: p["start"]):
+        found.setdefault(p["doc_id"], []).extend(np.frombuffer(p["ids"], "<u4").tolist())
+    expected = library_ids(tokenizer_dir, "byte_bpe_50k.json", docs.where("doc_id IS NOT NULL").distinct())
+    assert found == {doc_id: [*ids, 0] for doc_id, ids in expected}
+
+
 @given(st.lists(st.integers(0, (1 << 32) - 1) | st.integers(0, 300)))
 def test_packed_numbers_come_back(numbers):
     control, data = token_files.pack_ids(np.array(numbers, dtype=np.uint32))
