@@ -66,12 +66,12 @@ def document_frequencies(words: DataFrame, vocabulary: list[str]) -> dict[str, i
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrases: list[Notice] = PHRASES,
-                  notices: list[Notice] = NOTICES, min_share: float = 0.6) -> DataFrame:
+                  notices: list[Notice] = NOTICES) -> DataFrame:
     """Licence labels of every whole text and where its licence phrases stand.
 
-    Returns one row per input row: the id, ``n_words``, ``places`` (an array of ``label``, ``start`` in words from 0, ``share`` of
-    the notice's words found at their place, and ``phrase``: whether it is one of ``phrases``). A notice counts when its key phrase stands there
-    and at least ``min_share`` of its words do. A null text has no words; overlapping places all count.
+    Returns one row per input row: the id, ``n_words``, ``places`` (an array of ``label``, ``start`` of the key phrase in words from 0,
+    ``share`` of the notice's words found at their place, and ``phrase``: whether it is one of ``phrases``). A notice counts wherever its
+    key phrase stands, however the words around it are put. A null text has no words; overlapping places all count.
     """
     words = docs.select(F.col(id_col).alias("id"), words_of(text_col).alias("words"))
     keys = sorted({word for notice in phrases + notices for word in notice.key.split()})
@@ -95,10 +95,10 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     def places(k: Column) -> Column:
         here = F.filter(postings, lambda p: (p["word"] == F.get(F.col("words"), k)) & (k - p["at"] + p["key_at"] >= 0))
         whole = F.filter(here, lambda p: F.slice("words", k - p["at"] + p["key_at"] + 1, F.size(p["key"])) == p["key"])
-        return F.transform(whole, lambda p: F.struct(p["label"].alias("label"), (k - p["at"]).cast("long").alias("start"),
+        return F.transform(whole, lambda p: F.struct(p["label"].alias("label"), (k - p["at"] + p["key_at"]).cast("long").alias("start"),
                                                      share(k - p["at"], p["text"]).alias("share"), p["phrase"].alias("phrase")))
 
     every = F.flatten(F.transform("found", places))
     return (words.withColumn("found", found)
             .select(F.col("id").alias(id_col), F.size("words").cast("long").alias("n_words"),
-                    F.filter(every, lambda p: p["share"] >= min_share).alias("places")))
+                    every.alias("places")))

@@ -62,6 +62,15 @@ def test_reworded_notice_is_found(spark):
     assert [(p["label"], p["start"]) for p in row["places"]] == [("bsd", 0)] and 0.9 < row["places"][0]["share"] < 1
 
 
+def test_key_phrase_settles_the_label(spark):
+    # Made-up notices in common wordings that share few words with the full ones.
+    texts = {"mpl": "licensed under the Mozilla Public License", "gpl": "License: GNU General Public License v3",
+             "cc-by": "License: Creative Commons Attribution 4.0", "agpl": "GNU Affero General Public License"}
+    rows = licenses.scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    assert {r["doc_id"]: [(p["label"], p["start"]) for p in r["places"]] for r in rows} == {
+        "mpl": [("mpl", 3)], "gpl": [("gpl", 1)], "cc-by": [("cc-by", 1)], "agpl": [("agpl", 0)]}
+
+
 def test_url_verdicts(spark):
     # Made-up pages that redirect or name a canonical page.
     to = '<link href="{}" rel=canonical>'.format
