@@ -7,9 +7,9 @@ finds its place in it by its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import json
 from base64 import b64decode
 from collections import defaultdict
-from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -18,7 +18,7 @@ import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window, functions as F
 
-from lakeworks.llm.bpe import PIECES, as_bytes, ship_tokenizer
+from lakeworks.llm.bpe import PIECES, PairMerger, WordTable, as_bytes, byte_symbols, ship_tokenizer
 from lakeworks.llm.storage import stored
 
 # The number of the one token of the byte-level vocabulary that texts may name but that no merge makes.
@@ -85,12 +85,48 @@ def pack_pieces(pieces: DataFrame, order: list[str], capacity: int = 1024) -> Da
             .drop("rank", "first_rank", "end_rank", "first_sequence"))
 
 
+def token_ranks(path: str) -> dict[bytes, int]:
+    """The tokens and ranks that the file ``path`` lists, one in a line."""
+    with open(SparkFiles.get(path), "rb") as lines:
+        return {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 @cache
 def byte_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE vocabulary whose tokens and ranks the file ``path`` lists, one in a line."""
-    with open(SparkFiles.get(path), "rb") as lines:
-        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(path, pat_str=PIECES, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+    """The byte-level BPE vocabulary of the file ``path``."""
+    return tiktoken.Encoding(path, pat_str=PIECES, mergeable_ranks=token_ranks(path), special_tokens=SPECIAL_TOKENS)
+
+
+def halves(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
+    """The two tokens that ``token`` is merged from."""
+    parts = [token[k:k + 1] for k in range(len(token))]
+    while len(parts) > 2:
+        at = min(range(len(parts) - 1), key=lambda k: ranks.get(parts[k] + parts[k + 1], len(ranks)))
+        parts[at:at + 2] = [parts[at] + parts[at + 1]]
+    return parts
+
+
+@cache
+def long_run_table(path: str) -> WordTable:
+    """The same vocabulary for texts with white space too long for the pattern search of ``byte_encoding``."""
+    ranks, symbols = token_ranks(path), byte_symbols()
+
+    def spelled(token: bytes) -> str:
+        return "".join(symbols[byte] for byte in token)
+
+    merges = [[spelled(half) for half in halves(token, ranks)] for token in sorted(ranks, key=ranks.get) if len(token) > 1]
+    return WordTable(PairMerger(json.dumps({
+        "model": {"vocab": {spelled(token): rank for token, rank in ranks.items()}, "merges": merges, "end_of_word_suffix": None},
+        "added_tokens": [{"content": token, "id": number} for token, number in SPECIAL_TOKENS.items()],
+        "normalizer": None, "pre_tokenizer": {}})))
+
+
+def encode(text: str, path: str) -> np.ndarray:
+    """The token ids of a whole text."""
+    try:
+        return byte_encoding(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # a run of about a million white-space characters or more
+        return next(long_run_table(path).encode([text]))
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
@@ -105,13 +141,14 @@ def token_pieces(docs: DataFrame, ranks_file: str, end_id: int, id_col: str = "d
     name = ship_tokenizer(docs, ranks_file)
     step = 4 * capacity
 
+    def cut(ids: np.ndarray) -> list[bytes]:
+        data = as_bytes(np.append(ids, end_id))
+        return [data[at:at + step] for at in range(0, len(data), step)]
+
     @F.pandas_udf("doc_tokens long, pieces array<binary>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoding = byte_encoding(name)
-        for texts in batches:
-            data = [as_bytes(np.append(encoding.encode_to_numpy(t, allowed_special="all"), end_id)) for t in texts]
-            yield pd.DataFrame({"doc_tokens": [len(d) // 4 for d in data],
-                                "pieces": [[d[at:at + step] for at in range(0, len(d), step)] for d in data]})
+    def encoded(texts: pd.Series) -> pd.DataFrame:
+        pieces = [cut(encode(t, name)) for t in texts]
+        return pd.DataFrame({"doc_tokens": [sum(map(len, p)) // 4 for p in pieces], "pieces": pieces})
 
     rows = docs.select(id_col, encoded(F.coalesce(text_col, F.lit(""))).alias("doc")).select(
         id_col, "doc.doc_tokens", F.posexplode("doc.pieces").alias("piece", "ids"))

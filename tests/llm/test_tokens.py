@@ -76,6 +76,14 @@ def test_sequences_hold_the_ids_of_all_documents(docs, tokenizer_dir, monkeypatc
     assert found == {doc_id: [*ids, 0] for doc_id, ids in expected}
 
 
+def test_very_long_white_space(spark, tokenizer_dir):
+    # Made-up texts with two million spaces, at the end and before a word.
+    docs = spark.createDataFrame([(1, "It's 漢字<|endoftext|>" + " " * 2_000_000), (2, "a\n" + " " * 2_000_000 + "the end")], "doc_id long, text string")
+    pieces = packing.token_pieces(docs, os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), end_id=0).orderBy("doc_id", "start").collect()
+    for doc_id, ids in library_ids(tokenizer_dir, "byte_bpe_50k.json", docs):
+        assert b"".join(p["ids"] for p in pieces if p["doc_id"] == doc_id) == np.array([*ids, 0], "<u4").tobytes()
+
+
 @given(st.lists(st.integers(0, (1 << 32) - 1) | st.integers(0, 300)))
 def test_packed_numbers_come_back(numbers):
     control, data = token_files.pack_ids(np.array(numbers, dtype=np.uint32))
