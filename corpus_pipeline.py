@@ -18,7 +18,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def documents_in_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents whose language can't be told."""
+    """Leave out documents without any letter, whose language is undetermined."""
     return language.keep_identified(docs)
 
 

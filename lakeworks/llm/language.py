@@ -167,14 +167,13 @@ def identify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
     return docs.withColumn("language", predicted(text_col, model, docs))
 
 
-def keep_identified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                    min_score: float = 0.25) -> DataFrame:
-    """The rows of ``docs`` whose language can be told with at least ``min_score``, with their columns as they are.
+def keep_identified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that aren't ``und``: those whose text has a letter, with their columns as they are.
 
-    Without any labelled row there is nothing to compare with, and all texts with a letter stay.
+    A text in a language that was not learned stays too, as the learned one that is most like it. Without any labelled row there is nothing to compare with, and all texts with a letter stay.
     """
     model = train(docs.where(in_training(id_col)), id_col, text_col, lang_col)
     if not model.languages:
         return docs.where(F.col(text_col).rlike(r"\p{L}"))
     packed = docs.select(F.struct(*docs.columns).alias("doc"), predicted(F.col(text_col), model, docs).alias("language"))
-    return packed.where(F.col("language.score") >= min_score).select("doc.*")
+    return packed.where(F.col("language.lang") != UNKNOWN).select("doc.*")

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from lakeworks.llm import html_text, language, licenses, quality, url_filters
@@ -43,6 +44,18 @@ def test_languages_of_unseen_documents(spark, mid_dir, docs):
     assert not language.keep_identified(docs.limit(0)).count()
 
 
+def test_uncertain_languages_stay(spark, monkeypatch):
+    # A made-up model in which each of three families beats one other, so that no answer is certain.
+    one = np.ones(language.FEATURES)
+    families = language.PairwiseClassifier(["de", "el", "fi"], np.array([one, -one, one]))
+    alone = {name: language.PairwiseClassifier([name], np.zeros((0, language.FEATURES))) for name in families.classes}
+    model = language.LanguageModel(families, alone)
+    assert model.predict("some words")[1] < 0.25
+    monkeypatch.setattr(language, "train", lambda *_: model)
+    docs = spark.createDataFrame([(1, "some words"), (2, "12 !")], "doc_id long, text string")
+    assert [r["doc_id"] for r in language.keep_identified(docs).collect()] == [1]
+
+
 def test_license_places(spark, small_dir, docs):
     scanned = licenses.scan_licenses(read_table(spark, small_dir, "documents").unionByName(docs, allowMissingColumns=True)
                                      .select("text", F.monotonically_increasing_id().alias("doc_id")).persist())
