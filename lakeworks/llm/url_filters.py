@@ -22,6 +22,11 @@ _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
 
+def linked(html: str | Column, pattern: str) -> Column:
+    """The link that ``pattern`` finds in a page, with its ampersands decoded; else empty."""
+    return F.regexp_replace(F.regexp_extract(html, pattern, 1), "(?i)&(?:amp|#0*38|#x0*26);", "&")
+
+
 def host(url: str | Column) -> Column:
     """The lower-cased part after the first ``://`` up to ``/``, ``?``, ``#`` or the end; else empty."""
     return F.translate(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1), UPPER, LOWER)
@@ -54,7 +59,7 @@ def absolute(link: Column, page_url: Column) -> Column:
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The addresses that each page names as its canonical one or redirects to: ``page``, ``target``."""
     page_url = F.col(url_col)
-    targets = F.array(*(absolute(F.regexp_extract(html_col, pattern, 1), page_url) for pattern in (_CANONICAL, _REFRESH)))
+    targets = F.array(*(absolute(linked(html_col, pattern), page_url) for pattern in (_CANONICAL, _REFRESH)))
     return (pages.select(address(page_url).alias("page"), F.explode(targets).alias("link"))
             .select("page", address("link").alias("target")).where("page IS NOT NULL AND target IS NOT NULL"))
 

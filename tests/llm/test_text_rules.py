@@ -102,6 +102,14 @@ def test_url_verdicts(spark):
     assert not url_filters.judge_urls(df.limit(0), rules, url_filters.page_links(df.limit(0))).count()
 
 
+def test_links_with_two_parameters(spark):
+    # Made-up pages that write the ampersand of a link in each way.
+    pages = [(f"http://a.net/{k}", f'<link rel="canonical" href="http://b.net/?a=1{sign}b=2">') for k, sign in
+             enumerate(["&", "&amp;", "&#38;", "&#x26;"])]
+    links = url_filters.page_links(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert [r["target"] for r in links] == ["b.net/?a=1&b=2"] * 4
+
+
 # Made-up pages of one site without an article element.
 PAGE = """<html><head><title>T</title><script>if (a<b) "</p>"</script></head><body><header><p>Site</p></header><nav><ul><li>a</ul></nav>
 <div class="box wide"><h1>{0} &amp; line</h1><p>One <i>{0}</i>
