@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lakeworks.llm import (bpe, exact_dedup, html_text, language, licenses, packing, quality, simhash, token_files,
-                           url_filters)
+                           url_filters, vector_search)
 from lakeworks.llm.storage import read_table
 from lakeworks.session import run_dir
 
@@ -100,3 +100,11 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page and its length."""
     pages = html_text.extract_articles(read_table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", F.col("article").alias("text"), F.length("article").cast("long").alias("n_chars"))
+
+
+def best_matching_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the greatest inner product for every hundredth one, in steps of 1/1024."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = read_table(spark, data_dir, "embeddings").where(finite).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
+    return vector_search.top_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
