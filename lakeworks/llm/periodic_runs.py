@@ -176,7 +176,7 @@ def _described(texts: list[list[bytes]], min_length: int) -> list[pa.Array]:
     text_of_run = np.searchsorted(borders, starts, side="right") - 1
     rows = pa.StructArray.from_arrays([starts - borders[text_of_run], ends - starts, periods], fields=list(_RUN))
     offsets = np.searchsorted(starts, borders).astype(np.int32)
-    return [pa.array(lengths), pa.ListArray.from_arrays(offsets, rows), pa.array(shortened, pa.binary()).cast(pa.string())]
+    return [pa.array(lengths), pa.ListArray.from_arrays(offsets, rows), pa.array(shortened, pa.binary())]
 
 
 def find_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_length: int = 12) -> DataFrame:
@@ -201,5 +201,6 @@ def find_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", m
 
     rows = with_python(docs).select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    shape = f"id {kind}, n_words long, runs array<struct<start: long, length: long, period: long>>, shortened string"
-    return rows.mapInArrow(described, shape).withColumnRenamed("id", id_col)
+    shape = f"id {kind}, n_words long, runs array<struct<start: long, length: long, period: long>>, shortened binary"
+    return rows.mapInArrow(described, shape).select(F.col("id").alias(id_col), "n_words", "runs",
+                                                    F.col("shortened").cast("string").alias("shortened"))

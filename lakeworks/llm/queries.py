@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from lakeworks.llm import (bpe, exact_dedup, html_text, language, licenses, packing, quality, simhash, token_files,
-                           url_filters, vector_search)
+from lakeworks.llm import (bpe, collocations, exact_dedup, html_text, language, licenses, packing, quality, simhash,
+                           token_files, url_filters, vector_search)
 from lakeworks.llm.storage import read_table
 from lakeworks.session import run_dir
 
@@ -108,3 +108,8 @@ def best_matching_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings").where(finite).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
     return vector_search.top_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most clearly."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
