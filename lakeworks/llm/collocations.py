@@ -9,10 +9,11 @@ extensions on either side.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -27,7 +28,7 @@ _DELIMITED = bytes.maketrans(PHRASE_ENDS + b"\t", _BORDER * len(PHRASE_ENDS) + b
 _WORDS_AT_ONCE = 2_000_000
 _FILTER_BITS = 27
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.binary()), ("slot", pa.int32()), ("n", pa.int64())])
+_COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.binary()), ("n", pa.int64())])
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -35,11 +36,15 @@ def _words(text: bytes) -> list[bytes]:
     return text.lower().translate(_DELIMITED).replace(_BORDER, b" \xff ").split()
 
 
-def _slots(hashes: np.ndarray, size: int) -> np.ndarray:
-    """A number below ``2 ** _FILTER_BITS`` for the ``size`` words from each position."""
-    mixed = np.zeros(len(hashes) - size + 1, dtype=np.uint64)
-    for place in range(size):
-        mixed = (mixed ^ hashes[place:place + len(mixed)]) * _MULTIPLIER
+def _hashes(words: Iterable[bytes | str], size: int) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, size)
+
+
+def _slots(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """A number below ``2 ** _FILTER_BITS`` for each row of hashes: that of the language, then those of the words."""
+    mixed = np.zeros(1, dtype=np.uint64)
+    for column in columns:
+        mixed = (mixed ^ column) * _MULTIPLIER
         mixed ^= mixed >> np.uint64(29)
     return (mixed >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
 
@@ -65,11 +70,11 @@ class _Counter:
         """The number of occurrences of each phrase that may be frequent."""
         size = self.size
         words = np.concatenate([*self.texts, np.zeros(size, dtype=np.int64)])
-        seed = xxhash.xxh64_intdigest(self.lang)
-        hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.numbers), np.uint64, len(self.numbers))[words]
         inside = np.convolve(words == 0, np.ones(size, dtype=np.int64), "valid") == 0
         if self.frequent is not None:
-            known = (self.frequent[(shorter := _slots(hashes, size - 1)) >> 3] >> (shorter & 7) & 1).astype(bool)
+            hashes = _hashes(self.numbers, len(self.numbers))[words]
+            shorter = _slots([_hashes([self.lang], 1), *(hashes[place:len(words) - size + 2 + place] for place in range(size - 1))])
+            known = (self.frequent[shorter >> 3] >> (shorter & 7) & 1).astype(bool)
             inside &= known[:-1] & known[1:]
         places = np.flatnonzero(inside)
         keys = words[places]
@@ -81,8 +86,7 @@ class _Counter:
         at = places[first]
         vocabulary = pa.array(list(self.numbers), pa.binary())
         phrases = pc.binary_join_element_wise(*(vocabulary.take(pa.array(words[at + place])) for place in range(size)), b" ")
-        return pa.RecordBatch.from_arrays([pa.repeat(self.lang, len(at)), phrases,
-                                           pa.array(_slots(hashes, size)[at].astype(np.int32)), pa.array(found)], schema=_COUNTS)
+        return pa.RecordBatch.from_arrays([pa.repeat(self.lang, len(at)), phrases, pa.array(found)], schema=_COUNTS)
 
 
 def phrase_counts(texts: DataFrame, size: int, frequent: np.ndarray | None = None) -> DataFrame:
@@ -109,14 +113,19 @@ def phrase_counts(texts: DataFrame, size: int, frequent: np.ndarray | None = Non
                     counters, waiting = {}, 0
         yield from (c.counts() for c in counters.values())
 
-    found = with_python(texts).mapInArrow(counted, "lang string, phrase binary, slot int, n long")
-    return found.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "slot").agg(F.sum("n").alias("n"))
+    found = with_python(texts).mapInArrow(counted, "lang string, phrase binary, n long")
+    return found.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
+
 
+def _slot_filter(phrases: DataFrame, size: int) -> np.ndarray:
+    """One bit for every slot, set where one of the ``phrases`` of ``size`` words has it; 16 MB, however many there are."""
+    @F.pandas_udf("long")
+    def slot(langs: pd.Series, texts: pd.Series) -> pd.Series:
+        words = _hashes((w for t in texts for w in t.split(" ")), size * len(texts)).reshape(-1, size)
+        return pd.Series(_slots([_hashes(langs, len(langs)), *words.T]))
 
-def _slot_filter(phrases: DataFrame) -> np.ndarray:
-    """One bit for every slot, set where ``phrases`` has one; 16 MB, however many phrases there are."""
-    parts = (phrases.groupBy(F.expr("slot div 64").cast("int").alias("part"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, slot % 64)")).alias("bits")).toPandas())
+    parts = (phrases.select(slot("lang", "phrase").alias("slot")).groupBy(F.expr("cast(slot div 64 as int)").alias("part"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toPandas())
     bits = np.zeros(2 ** _FILTER_BITS // 64, dtype="<i8")
     bits[parts["part"]] = parts["bits"]
     return bits.view(np.uint8)
@@ -128,7 +137,7 @@ def frequent_phrases(docs: DataFrame, text_col: str, lang_col: str, longest: int
     words = stored(phrase_counts(texts, 1), "word-counts")
     streams = [words.where(F.col("n") >= min_count)]
     for size in range(2, longest + 1):
-        longer = phrase_counts(texts, size, _slot_filter(streams[-1])).where(F.col("n") >= min_count)
+        longer = phrase_counts(texts, size, _slot_filter(streams[-1], size - 1)).where(F.col("n") >= min_count)
         streams.append(stored(longer, f"phrases-of-{size}-words"))
     return words.groupBy("lang").agg(F.sum("n").alias("n")), streams
 
