@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeworks.operators.nested_types import merged_type, new_fields, shape_for_table
+
 LOAD_ID = "_load_id"
 LOADED_AT = "_loaded_at"
 
@@ -67,8 +69,8 @@ def append_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
                  comments: Mapping[str, str] | None = None) -> None:
     """Create the table from ``df``'s schema if absent, then append by column name.
 
-    Duplicates are kept. Names match in any case; a column that ``df`` lacks is filled with NULL, and one
-    that the table lacks is an error. A new table is created by its first write (one job);
+    Duplicates are kept. Names match in any case and at every depth; a column or nested field that ``df`` lacks is
+    filled with NULL, and one that the table lacks is an error. A new table is created by its first write (one job);
     an existing table keeps its partitioning. Rows are rebalanced on the
     partition columns first so each partition gets a few well-sized files; AQE
     splits a partition that is much larger than the rest instead of sending it
@@ -91,13 +93,11 @@ def append_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
                       "'" + text.replace("'", "\\'") + "'")
         return
     parts = partition_columns(spark, name)
-    target_cols = spark.table(name).columns
-    given = {c.lower(): c for c in df.columns}
-    unknown = sorted(set(given) - {c.lower() for c in target_cols})
+    target = spark.table(name).schema
+    unknown = sorted(new_fields(target, df.schema))
     if unknown:
         raise ValueError(f"{name} has no columns {unknown}; evolve_append adds them")
-    out = df.select(*[(F.col(f"`{given[f.name.lower()]}`") if f.name.lower() in given else F.lit(None).cast(f.dataType))
-                      .alias(f.name) for f in spark.table(name).schema])
+    out = df.to(shape_for_table(target, df.schema))
     if parts:
         out = out.hint("rebalance", *parts)
     out.write.mode("append").format("parquet").partitionBy(*parts).saveAsTable(name)
@@ -118,12 +118,31 @@ def add_missing_columns(spark: SparkSession, name: str, schema: T.StructType) ->
     return [f.name for f in new]
 
 
+def add_nested_fields(spark: SparkSession, name: str, schema: T.StructType) -> None:
+    """Give the table's nested columns the fields that only ``schema`` has; its files stay as they are.
+
+    SQL can't change the type of a column here, so the table's entry in the session's catalog gets the merged type. Parquet
+    readers fill a field that a file lacks with NULL.
+    """
+    session = spark._jsparkSession
+    catalog, table = session.sessionState().catalog(), session.sessionState().sqlParser().parseTableIdentifier(quote_name(name))
+    have = spark.table(name).schema
+    known = T.StructType([f for f in schema.fields if f.name.lower() in {c.lower() for c in have.names}])
+    catalog.alterTableSchema(table, session.parseDataType(merged_type(have, known).json()))
+    spark.catalog.refreshTable(name)
+
+
 def evolve_append(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> list[str]:
-    """Add ``df``'s new columns to the table, then append; older rows read NULL there."""
+    """Add ``df``'s new columns and nested fields to the table, then append; older rows read NULL there.
+
+    Fields are matched by name inside structs, arrays and map values too. Returns the dotted paths of what was added.
+    """
     spark = df.sparkSession
     added = []
     if table_exists(spark, name):
-        added = add_missing_columns(spark, name, df.schema)
+        added = list(new_fields(spark.table(name).schema, df.schema))
+        if len(add_missing_columns(spark, name, df.schema)) < len(added):
+            add_nested_fields(spark, name, df.schema)
     append_table(df, name, partition_by)
     return added
 
