@@ -1,11 +1,10 @@
 """Structured Streaming loads: shape a stream to a table, validate JSON rows,
 and append each micro-batch exactly once.
 
-Sinks are catalog tables partitioned by the micro-batch id. Each batch
-overwrites only its own partition (INSERT OVERWRITE of that partition), so a batch
-replayed after a failure replaces its earlier attempt instead of adding to it,
-and the checkpoint makes a restarted query resume where it stopped. Runs use
-``trigger(availableNow=True)``: process what has arrived, then stop.
+Streams into one table fill a folded table (see ``streaming.folded``), which merges small batches. Streams that are
+split over several tables write catalog tables partitioned by the micro-batch id; each batch overwrites only its own
+partition. Either way a batch replayed after a failure adds nothing, and the checkpoint makes a restarted query resume
+where it stopped. Runs use ``trigger(availableNow=True)``: process what has arrived, then stop.
 
 JSON checks use Spark's VARIANT type (``try_parse_json``, ``variant_get``,
 ``schema_of_variant``), so a token's JSON type is known without Python.
@@ -22,6 +21,7 @@ from pyspark.sql import types as T
 
 from lakeworks.functions.columns import whole_json
 from lakeworks.operators.tables import create_table, quote_name, table_exists
+from lakeworks.streaming.folded import FoldedTable
 
 BATCH_ID = "_batch_id"
 
@@ -211,10 +211,22 @@ def run_available(stream: DataFrame, writer, checkpoint: str, query_name: str |
 
 
 def stream_append(stream: DataFrame, table: str, checkpoint: str,
-                  transform: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Append every micro-batch of ``stream`` (after ``transform``) to ``table`` exactly once."""
-    create_sinks(stream, [table], transform)
-    run_available(stream, batch_table_writer({table: None}, transform), checkpoint)
+                  transform: Callable[[DataFrame], DataFrame] | None = None, **options) -> FoldedTable:
+    """Append every micro-batch of ``stream`` (after ``transform``) exactly once to a table that stays compact.
+
+    The rows lie in ``<checkpoint>-rows``, and ``table`` is a catalog view of them. ``options`` are those of ``FoldedTable``.
+    """
+    spark = stream.sparkSession
+    empty = spark.createDataFrame([], stream.schema)
+    rows = FoldedTable(spark, f"{checkpoint}-rows", (transform(empty) if transform else empty).schema, **options)
+    rows.publish(table)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows.append(transform(batch) if transform else batch, batch_id)
+        rows.publish(table)
+
+    run_available(stream, write, checkpoint)
+    return rows
 
 
 def stream_split(stream: DataFrame, good_table: str, reject_table: str, accepted: Column,
@@ -225,25 +237,11 @@ def stream_split(stream: DataFrame, good_table: str, reject_table: str, accepted
     run_available(stream, writer, checkpoint)
 
 
-def latest_rows(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """For each ``key`` the whole row with the greatest ``order``."""
-    whole = F.struct(*[F.col(f"`{c}`") for c in rows.columns])
-    return rows.groupBy(key).agg(F.max_by(whole, order).alias("_row")).select("_row.*")
-
-
 def stream_upsert(stream: DataFrame, table: str, checkpoint: str, key: str, order: str,
-                  transform: Callable[[DataFrame], DataFrame] | None = None) -> None:
+                  transform: Callable[[DataFrame], DataFrame] | None = None, **options) -> FoldedTable:
     """Keep ``table`` with one current row per ``key``: the one with the greatest ``order`` of all messages so far.
 
-    Each micro-batch adds its latest row per key to ``<table>_changes``, and ``table`` is a view of the latest change per key. So a
-    batch costs no rewrite of earlier rows, a replayed batch replaces its own changes, and neither the cut into
-    batches nor the order of messages matters.
+    Replaced rows are dropped when batches are merged, so the stored rows stay in proportion to the keys. Neither the cut
+    into batches nor the order of messages matters, and a replayed batch changes nothing.
     """
-    def changes(batch: DataFrame) -> DataFrame:
-        return latest_rows(transform(batch) if transform else batch, key, order)
-
-    stream_append(stream, f"{table}_changes", checkpoint, changes)
-    spark = stream.sparkSession
-    columns = [f"`{c}`" for c in spark.table(f"{table}_changes").columns if c != BATCH_ID]
-    spark.sql(f"CREATE OR REPLACE VIEW {quote_name(table)} AS SELECT latest.* FROM (SELECT max_by(struct({', '.join(columns)}), "
-              f"`{order}`) AS latest FROM {quote_name(table + '_changes')} GROUP BY `{key}`)")
+    return stream_append(stream, table, checkpoint, transform, key=key, order=order, **options)
