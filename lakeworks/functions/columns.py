@@ -3,7 +3,7 @@ stay inside whole-stage code generation and never call Python per row."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Timestamp text with microseconds and offset, so text round trips keep every value.
@@ -51,16 +51,13 @@ def keep_last_mask(c: Column | str, keep: int = 4, fill: str = "X") -> Column:
         F.concat(F.repeat(F.lit(fill), n - keep), F.substring(c, -keep, keep)))
 
 
-def append_suffix(c: Column | str, suffix: str = "xyz") -> Column:
-    """The value's text form followed by ``suffix``; NULL stays NULL (the ``strcon`` rule)."""
-    return F.concat(col_of(c).cast("string"), F.lit(suffix))
-
-
 def whole_json(c: Column | str) -> Column:
     """The text as a VARIANT when all of it is one JSON value, else NULL.
 
-    Spark's parser stops after the first value; as the only element of an array, nothing may follow it.
+    Spark's parser stops after the first value; as the only element of an array, nothing may follow it. The last value of a
+    repeated key counts; Spark refuses such objects by default, so this changes the setting for the session.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(c) if isinstance(c, str) else c
     values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
     return F.when(F.size(values) == 1, F.get(values, 0))

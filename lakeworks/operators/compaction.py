@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.functions.columns import utc_date
@@ -10,7 +10,7 @@ from lakeworks.session import run_dir
 
 MAX_FILE_BYTES = 128 << 20
 ATTEMPTS = 3
-DAY, PART = "event_day", "file_no"
+DAY = "event_day"
 
 
 def _files(archive: DataFrame, day: Column) -> DataFrame:
@@ -37,19 +37,22 @@ def compact_by_day(spark: SparkSession, source: str, time_col: str = "timestamp"
     The old files stay, so that the caller can give them up after this returns.
     """
     archive = spark.read.parquet(source)
-    columns = [c for c in archive.columns if c not in (DAY, PART)]
+    columns = [c for c in archive.columns if c != DAY]
     expected = _fingerprint(archive, columns)
     sizes = _files(archive, utc_date(time_col)).groupBy(DAY).agg(F.sum("bytes").alias("bytes"))
     for _ in range(ATTEMPTS):
         target = run_dir(spark, "compacted")
         parts = sizes.select(F.col(DAY).alias("_day"), F.greatest(F.lit(1), F.ceil(F.col("bytes") / (0.75 * max_file_bytes))).alias("_parts"))
+        # Files are numbered over all days (a row for each day), and each number is one task's.
+        before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+        parts = parts.withColumn("_before", F.coalesce(F.sum("_parts").over(before), F.lit(0)))
         dealt = (archive.select(*[F.col(f"`{c}`") for c in columns], utc_date(time_col).alias(DAY),
                                 F.monotonically_increasing_id().alias("_row"))
                  .join(parts, F.col(DAY).eqNullSafe(F.col("_day")))
-                 .withColumn(PART, F.pmod("_row", "_parts").cast("int")).drop("_row", "_day", "_parts"))
-        tasks = max(spark.sparkContext.defaultParallelism, int(parts.agg(F.sum("_parts")).first()[0] or 0))
-        # A fixed number of tasks keeps each file's rows in one task.
-        dealt.repartition(tasks, DAY, PART).write.partitionBy(DAY, PART).parquet(target)
+                 .withColumn("_file", (F.col("_before") + F.pmod("_row", "_parts")).cast("int")))
+        files = max(1, int(parts.agg(F.sum("_parts")).first()[0] or 0))
+        dealt = dealt.repartitionById(files, "_file").drop("_row", "_day", "_parts", "_before", "_file")
+        dealt.write.partitionBy(DAY).parquet(target)
         written = spark.read.schema(dealt.schema).parquet(target)
         if _fingerprint(written, columns) != expected:
             raise RuntimeError(f"{target} does not hold the rows of {source}; the old files are still needed")
@@ -62,6 +65,6 @@ def compact_by_day(spark: SparkSession, source: str, time_col: str = "timestamp"
 
 def with_files(archive: DataFrame) -> DataFrame:
     """A compacted archive's rows with ``event_day`` first, and the ``file_path`` and ``file_bytes`` of each row's file last."""
-    kept = [F.col(f"`{c}`") for c in archive.columns if c not in (DAY, PART)]
+    kept = [F.col(f"`{c}`") for c in archive.columns if c != DAY]
     return archive.select(DAY, *kept, F.col("_metadata.file_path").alias("file_path"),
                           F.col("_metadata.file_size").alias("file_bytes"))

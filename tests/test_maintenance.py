@@ -29,7 +29,9 @@ def test_compaction_keeps_rows_and_bounds_files(spark, small_dir):
         F.count("*").alias("files"), F.sum("file_bytes").alias("bytes"), F.max("file_bytes").alias("largest")).collect()
     assert all(d.largest <= limit and d.files <= 1 + 2 * d.bytes / limit for d in days)
     _, again = compaction.compact_by_day(spark, path, max_file_bytes=limit)
-    assert again.drop("file_no").exceptAll(archive.drop("file_no")).count() == 0
+    assert again.exceptAll(archive).count() == 0
+    assert {r.folder for r in rows.selectExpr("split(file_path, '/')[size(split(file_path, '/')) - 2] AS folder").distinct().collect()} == {
+        f"event_day={d.event_day}" for d in days}
 
 
 def test_compaction_of_an_empty_archive(spark):
