@@ -1,8 +1,9 @@
 """Main text of web pages, found with a wrapper inferred for each host.
 
 All pages of a host are read as streams of block tags and texts and aligned one after the other into one pattern
-without alternatives. Where they differ, the pattern gets an optional part, a repeated part or a slot for text. The pattern shows
-which part of the host's pages holds the article; that part is then taken from every page in full.
+without alternatives. Where they differ, the pattern gets an optional part, a repeated part or a slot for text. The part with most of the
+text that differs between pages holds the article; it is taken from every page in full, without the sentences that stand on all
+pages of the host.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from difflib import SequenceMatcher
 from html import unescape
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from lakeworks.llm.storage import stored, with_python
@@ -22,11 +24,18 @@ from lakeworks.llm.url_filters import host
 
 LONGEST_GROUP = 4
 MERGE_FAN_IN = 64
+# Elements nested deeper than this become neighbours, as in browsers.
+DEEPEST = 200
+# More parts in one element than this are no longer told apart by their place, only by their key.
+WIDEST = 200
+# Sentences on all pages are a host's own if it has so many pages, and if they are a small part of the article.
+PAGES_TO_COMPARE, LARGEST_FIXED_SHARE = 4, 0.2
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)"""
     r"""|<(?P<raw>script|style|noscript|template|svg|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)"""
-    r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)"""
+    # A quote counts only at the start of a value. Nothing here is tried twice, so the time grows with the page's length.
+    r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9]*+)(?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)(?:>|\Z)"""
     r"""|<[!?/][^>]*(?:>|\Z)|(?P<text>[^<]+|<)""", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -101,8 +110,8 @@ def texts(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
             continue
         if tags and tags[-1] in HEADINGS:
             close(tags[-1])
-        if tag in ENDED_BY_NEXT and tags and tags[-1] == tag:
-            close(tag)
+        if (tag in ENDED_BY_NEXT and tags and tags[-1] == tag) or len(tags) == DEEPEST:
+            close(tags[-1])
         tags.append(tag)
         around.append(block_key(tag, token["attributes"]))
     yield from finished()
@@ -137,6 +146,12 @@ def fold(part: Part) -> Part:
                 for p in parts[-size:]:
                     p.repeated = True
                 break
+    if len(parts) > WIDEST:
+        by_key: dict[str, Part] = {}
+        for p in parts:
+            by_key[p.key] = merge(by_key[p.key], p) if p.key in by_key else p
+            by_key[p.key].repeated = True
+        parts = list(by_key.values())
     part.parts = parts
     return part
 
@@ -170,24 +185,63 @@ def from_json(data: str | list) -> Part:
     return Part(key, [from_json(p) for p in parts], *rest)
 
 
+@dataclass
+class Wrapper:
+    """What all pages of a host have in common: their pattern and hashes of the sentences that stand on each."""
+
+    pattern: Part
+    pages: int
+    fixed: set[int]
+
+    @classmethod
+    def of_page(cls, html: str) -> Wrapper:
+        blocks = list(texts(html))
+        return cls(page_pattern(blocks), 1, {xxhash.xxh64_intdigest(text) for _, text in blocks})
+
+    def joined(self, other: Wrapper) -> Wrapper:
+        return Wrapper(merge(self.pattern, other.pattern), self.pages + other.pages, self.fixed & other.fixed)
+
+    def to_json(self) -> str:
+        return json.dumps([to_json(self.pattern), self.pages, sorted(self.fixed)])
+
+    @classmethod
+    def from_json(cls, data: str) -> Wrapper:
+        pattern, pages, fixed = json.loads(data)
+        return cls(from_json(pattern), pages, set(fixed))
+
+
 def article_part(pattern: Part) -> list[str]:
-    """The keys from the top of the pattern to the part that holds the article."""
-    def size(part: Part) -> int:
-        # Texts that are the same on all pages belong to the site, not to an article.
-        return 0 if part.aside() else part.chars * (part.text is None) + sum(map(size, part.parts))
+    """The keys from the top of the pattern to the part that holds the article.
 
-    def inner(part: Part, path: tuple[str, ...]) -> Iterator[tuple[tuple[str, ...], Part]]:
+    That is the innermost part with most of the text that differs between the pages. An element for articles or main content
+    comes first, if it has a fair share of that text. A single page has no differences; there all text counts.
+    """
+    def slots(part: Part) -> int:
+        return part.chars * (part.text is None) + sum(map(slots, part.parts))
+
+    compared = slots(pattern) > 0
+    sizes: dict[int, int] = {}
+
+    def size(part: Part) -> int:
+        if id(part) not in sizes:
+            own = part.chars if part.text is None or not compared else 0
+            sizes[id(part)] = 0 if part.aside() else own + sum(map(size, part.parts))
+        return sizes[id(part)]
+
+    marked: list[tuple[tuple[str, ...], Part]] = []
+    waiting = [((), pattern)]
+    while waiting:
+        path, part = waiting.pop()
         for p in part.parts:
             if not p.aside():
-                yield (*path, p.key), p
-                yield from inner(p, (*path, p.key))
-
-    everywhere = list(inner(pattern, ()))
-    for marked in (lambda names: names[0] == "article", lambda names: names[0] == "main",
-                   lambda names: names[0] in ("div", "section", "td") and not MAIN_NAMES.isdisjoint(names[1:])):
-        found = [(path, part) for path, part in everywhere if marked(part.key.split("."))]
-        if found:
-            return list(max(found, key=lambda f: (size(f[1]), -len(f[0])))[0])
+                waiting.append(((*path, p.key), p))
+                names = p.key.split(".")
+                if names[0] in ARTICLE_TAGS or names[0] in ("div", "section", "td") and not MAIN_NAMES.isdisjoint(names[1:]):
+                    marked.append(waiting[-1])
+    if marked:
+        path, part = max(marked, key=lambda m: (m[1].key.split(".")[0] == "article", size(m[1]), -len(m[0])))
+        if 4 * size(part) >= size(pattern):
+            return list(path)
     path, part = (), pattern
     while part.parts:
         largest = max(part.parts, key=size)
@@ -197,8 +251,8 @@ def article_part(pattern: Part) -> list[str]:
     return list(path)
 
 
-def article_text(html: str, path: list[str]) -> str:
-    """The text of a page below ``path``, without what is set aside there, one line for each block.
+def article_text(html: str, path: list[str], fixed: set[int]) -> str:
+    """The text of a page below ``path``, without what is set aside there and ``fixed`` sentences, one line for each block.
 
     A page that lacks this part is judged by its own pattern.
     """
@@ -213,7 +267,8 @@ def article_text(html: str, path: list[str]) -> str:
             kept[around] = around[:len(wanted)] == wanted and not set_aside(around, len(wanted))
         if kept[around]:
             lines.append(text)
-    return "\n".join(lines)
+    own = [line for line in lines if xxhash.xxh64_intdigest(line) not in fixed] if fixed else lines
+    return "\n".join(own if sum(map(len, own)) >= (1 - LARGEST_FIXED_SHARE) * sum(map(len, lines)) else lines)
 
 
 def set_aside(around: tuple[str, ...], depth: int) -> bool:
@@ -227,41 +282,42 @@ def set_aside(around: tuple[str, ...], depth: int) -> bool:
 
 
 def host_patterns(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """``host`` and ``path``, the way to the article, inferred from all pages of each host.
+    """``host``, ``path``, the way to the article, and ``fixed``, hashes of sentences on all pages, inferred for each host.
 
     ``pages`` has a column ``host``. Every task aligns its own pages of a host first; the results of many tasks are
     aligned in groups of bounded size, so a host with most of the pages doesn't end in one task.
     """
     def of_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        patterns: dict[str, Part] = {}
+        wrappers: dict[str, Wrapper] = {}
         for batch in batches:
             for name, html in zip(batch["host"], batch["html"]):
-                page = page_pattern(list(texts(html)))
-                patterns[name] = merge(patterns[name], page) if name in patterns else page
-        yield pd.DataFrame({"host": list(patterns), "pattern": [to_json(p) for p in patterns.values()]},
-                           dtype=object)
+                page = Wrapper.of_page(html)
+                wrappers[name] = wrappers[name].joined(page) if name in wrappers else page
+        yield pd.DataFrame({"host": list(wrappers), "wrapper": [w.to_json() for w in wrappers.values()]}, dtype=object)
 
     def together(group: pd.DataFrame) -> pd.DataFrame:
-        first, *others = map(from_json, group["pattern"].sort_values())
+        first, *others = map(Wrapper.from_json, group["wrapper"].sort_values())
         for other in others:
-            first = merge(first, other)
-        return pd.DataFrame({"host": [group["host"].iloc[0]], "pattern": [to_json(first)]}, dtype=object)
+            first = first.joined(other)
+        return pd.DataFrame({"host": [group["host"].iloc[0]], "wrapper": [first.to_json()]}, dtype=object)
 
-    columns = "host string, pattern string"
-    patterns = with_python(pages).select("host", F.col(html_col).alias("html")).where("html IS NOT NULL").mapInPandas(of_pages, columns)
-    salt = F.pmod(F.xxhash64("pattern"), F.lit(MERGE_FAN_IN))
-    merged = patterns.groupBy("host", salt).applyInPandas(lambda group: together(group), columns)
+    columns = "host string, wrapper string"
+    wrappers = with_python(pages).select("host", F.col(html_col).alias("html")).where("html IS NOT NULL").mapInPandas(of_pages, columns)
+    salt = F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_FAN_IN))
+    merged = wrappers.groupBy("host", salt).applyInPandas(lambda group: together(group), columns)
     whole = merged.groupBy("host").applyInPandas(lambda group: together(group), columns)
 
-    @F.pandas_udf("array<string>")
-    def path(found: pd.Series) -> pd.Series:
-        return pd.Series([article_part(from_json(pattern)) for pattern in found], dtype=object)
+    @F.pandas_udf("path array<string>, fixed array<string>")
+    def learned(found: pd.Series) -> pd.DataFrame:
+        hosts = [Wrapper.from_json(w) for w in found]
+        return pd.DataFrame({"path": [article_part(w.pattern) for w in hosts],
+                             "fixed": [[str(h) for h in w.fixed] if w.pages >= PAGES_TO_COMPARE else [] for w in hosts]}, dtype=object)
 
-    return whole.select("host", path("pattern").alias("path"))
+    return whole.select("host", learned("wrapper").alias("learned")).select("host", "learned.*")
 
 
 def extract_articles(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``pages`` with a column ``article``, the main text of each whole page.
+    """``pages`` with a column ``article``, the main text of each whole page; a column of that name is replaced.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles, comments and markup are left out. Character
     references are decoded, white space within a block becomes one space, and blocks are joined by line breaks. A null or
@@ -270,9 +326,11 @@ def extract_articles(pages: DataFrame, url_col: str = "url", html_col: str = "ht
     patterns = stored(host_patterns(pages.select(host(url_col).alias("host"), html_col), html_col), "page-patterns")
 
     @F.pandas_udf("string")
-    def article(html: pd.Series, path: pd.Series) -> pd.Series:
-        return pd.Series([article_text(h, list(p) if p is not None else []) for h, p in zip(html, path)], dtype=object)
+    def article(html: pd.Series, path: pd.Series, fixed: pd.Series) -> pd.Series:
+        return pd.Series([article_text(h, list(p) if p is not None else [], set(map(int, f)) if f is not None else set())
+                          for h, p, f in zip(html, path, fixed)], dtype=object)
 
-    packed = pages.select(F.struct(*pages.columns).alias("page"), host(url_col).alias("host"))
+    packed = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("page"), host(url_col).alias("host"))
     found = packed.join(patterns, "host", "left")
-    return found.select("page.*", article(F.coalesce(F.col("page").getField(html_col), F.lit("")), "path").alias("article"))
+    kept = [F.col("page").getField(c).alias(c) for c in pages.columns if c.lower() != "article"]
+    return found.select(*kept, article(F.coalesce(F.col("page").getField(html_col), F.lit("")), "path", "fixed").alias("article"))
