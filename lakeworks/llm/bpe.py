@@ -3,6 +3,9 @@
 Texts are cut at spaces into words, distinct words are encoded once, and the ids of a text are gathered from
 the table of its words. New words are encoded together: their symbols lie in one flat array, and every round
 merges the lowest-ranked pair of each word, found by binary search in the sorted list of mergeable pairs.
+
+Two rare kinds of words go to the tokenizers library instead: those with characters that Python's Unicode tables don't know,
+as newer tables may class or lower-case them differently, and huge ones, which would need as many rounds as they are long.
 """
 
 from __future__ import annotations
@@ -12,13 +15,14 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, functions as F
+from tokenizers import Tokenizer
 
 from lakeworks.llm.storage import with_python
 
@@ -28,6 +32,7 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 WORD_END, PIECE_END = "\udcfe", "\udcff"
 CHARS_AT_ONCE = 1 << 20
 CHARS_KEPT = 1 << 22
+LONGEST_WORD = 20_000
 NO_RANK = np.iinfo(np.int32).max
 
 _SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
@@ -61,6 +66,7 @@ class PairMerger:
         Understood are byte-level vocabularies, and those that compose and lower-case characters, drop white
         space, split by a pattern of their own and mark the last symbol of each piece.
         """
+        self.definition = definition
         tokenizer = json.loads(definition)
         model, vocabulary = tokenizer["model"], tokenizer["model"]["vocab"]
         pairs = [p if isinstance(p, list) else p.split(" ") for p in model["merges"]]
@@ -97,8 +103,27 @@ class PairMerger:
         self.token_lengths = np.array([len(s) for s in spelled], dtype=np.int64)
         self.token_starts = np.cumsum(self.token_lengths) - self.token_lengths
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The tokenizers library with the same vocabulary."""
+        library = Tokenizer.from_str(self.definition)
+        library.no_truncation()
+        library.no_padding()
+        return library
+
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, one after the other, and how many each word has."""
+        unknown = {c for c in set().union(*words) if c > "\x7f" and unicodedata.category(c) == "Cn"}
+        apart = {k for k, word in enumerate(words) if len(word) > LONGEST_WORD or not unknown.isdisjoint(word)}
+        if not apart:
+            return self._encode_known(words)
+        ids, lengths = self._encode_known(["" if k in apart else word for k, word in enumerate(words)])
+        each = np.split(ids, np.cumsum(lengths)[:-1])
+        for k in apart:
+            each[k] = np.array(self.library.encode(words[k], add_special_tokens=False).ids, dtype=self.id_type)
+        return np.concatenate(each), np.array([len(i) for i in each], dtype=np.int64)
+
+    def _encode_known(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         joined = "".join(word + WORD_END for word in words)
         if self.split_added.search(joined):
             return self._encode_with_added(words)
@@ -121,7 +146,7 @@ class PairMerger:
         parts = [self.split_added.split(word) for word in words]
         owners = np.repeat(np.arange(len(words)), [len(p) for p in parts])
         flat = [part for p in parts for part in p]
-        ids, lengths = self.encode_words(["" if part in self.added else part for part in flat])
+        ids, lengths = self._encode_known(["" if part in self.added else part for part in flat])
         each = np.split(ids, np.cumsum(lengths)[:-1])
         each = [np.array([self.added[part]], dtype=self.id_type) if part in self.added else i for part, i in zip(flat, each)]
         return np.concatenate(each), np.bincount(owners, [len(i) for i in each], len(words)).astype(np.int64)

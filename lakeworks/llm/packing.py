@@ -115,10 +115,13 @@ def long_run_table(path: str) -> WordTable:
         return "".join(symbols[byte] for byte in token)
 
     merges = [[spelled(half) for half in halves(token, ranks)] for token in sorted(ranks, key=ranks.get) if len(token) > 1]
+    special = dict.fromkeys(("single_word", "lstrip", "rstrip", "normalized"), False) | {"special": True}
     return WordTable(PairMerger(json.dumps({
-        "model": {"vocab": {spelled(token): rank for token, rank in ranks.items()}, "merges": merges, "end_of_word_suffix": None},
-        "added_tokens": [{"content": token, "id": number} for token, number in SPECIAL_TOKENS.items()],
-        "normalizer": None, "pre_tokenizer": {}})))
+        "version": "1.0", "truncation": None, "padding": None, "normalizer": None, "post_processor": None, "decoder": None,
+        "model": {"type": "BPE", "vocab": {spelled(token): rank for token, rank in ranks.items()}, "merges": merges,
+                  "end_of_word_suffix": None},
+        "added_tokens": [{"content": token, "id": number, **special} for token, number in SPECIAL_TOKENS.items()],
+        "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}})))
 
 
 def encode(text: str, path: str) -> np.ndarray:

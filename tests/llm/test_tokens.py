@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -29,6 +30,29 @@ def test_ids_equal_the_library(tokenizer_dir, name):
             assert table.vocabulary.decode(ids) == text
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_character_between_letters(tokenizer_dir, name):
+    with open(os.path.join(tokenizer_dir, name), encoding="utf-8") as file:
+        definition = file.read()
+    library, table = Tokenizer.from_str(definition), bpe.WordTable(bpe.PairMerger(definition))
+    texts = [f"a{chr(c)}b" for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for start in range(0, len(texts), 50_000):
+        some = texts[start:start + 50_000]
+        expected = library.encode_batch(some, add_special_tokens=False)
+        assert [t for t, ids, e in zip(some, table.encode(some), expected) if ids.tolist() != e.ids] == []
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_huge_word(tokenizer_dir, name):
+    with open(os.path.join(tokenizer_dir, name), encoding="utf-8") as file:
+        table = bpe.WordTable(bpe.PairMerger(file.read()))
+    text = "one " + "".join(random.Random(2).choices("abcdef", k=1_500_000)) + " two"
+    start = time.process_time()
+    whole, = table.encode([text])
+    assert time.process_time() - start < 20 and len(whole) > 100_000
+    assert whole.tolist() == table.vocabulary.library.encode(text, add_special_tokens=False).ids
+
+
 def library_ids(tokenizer_dir, name, docs):
     library = Tokenizer.from_file(os.path.join(tokenizer_dir, name))
     return [(r["doc_id"], library.encode(r["text"] or "", add_special_tokens=False).ids) for r in docs.collect()]
