@@ -113,10 +113,10 @@ class PairMerger:
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, one after the other, and how many each word has."""
-        unknown = {c for c in set().union(*words) if c > "\x7f" and unicodedata.category(c) == "Cn"}
-        apart = {k for k, word in enumerate(words) if len(word) > LONGEST_WORD or not unknown.isdisjoint(word)}
-        if not apart:
+        unknown = {c for c in set("".join(words)) if unicodedata.category(c) == "Cn"}
+        if not unknown and max(map(len, words), default=0) <= LONGEST_WORD:
             return self._encode_known(words)
+        apart = {k for k, word in enumerate(words) if len(word) > LONGEST_WORD or not unknown.isdisjoint(word)}
         ids, lengths = self._encode_known(["" if k in apart else word for k, word in enumerate(words)])
         each = np.split(ids, np.cumsum(lengths)[:-1])
         for k in apart:
