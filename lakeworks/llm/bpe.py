@@ -31,7 +31,7 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 # Marks between words and between pieces. As bytes, they are none of UTF-8.
 WORD_END, PIECE_END = "\udcfe", "\udcff"
 CHARS_AT_ONCE = 1 << 20
-CHARS_KEPT = 1 << 22
+CHARS_KEPT = 6 << 20
 LONGEST_WORD = 20_000
 NO_RANK = np.iinfo(np.int32).max
 
@@ -113,18 +113,20 @@ class PairMerger:
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, one after the other, and how many each word has."""
-        unknown = {c for c in set("".join(words)) if unicodedata.category(c) == "Cn"}
+        joined = "".join([word + WORD_END for word in words])
+        unknown = {c for c in set(joined) if unicodedata.category(c) == "Cn"}
         if not unknown and max(map(len, words), default=0) <= LONGEST_WORD:
-            return self._encode_known(words)
+            return self._encode_known(words, joined)
         apart = {k for k, word in enumerate(words) if len(word) > LONGEST_WORD or not unknown.isdisjoint(word)}
-        ids, lengths = self._encode_known(["" if k in apart else word for k, word in enumerate(words)])
+        known = ["" if k in apart else word for k, word in enumerate(words)]
+        ids, lengths = self._encode_known(known, "".join([word + WORD_END for word in known]))
         each = np.split(ids, np.cumsum(lengths)[:-1])
         for k in apart:
             each[k] = np.array(self.library.encode(words[k], add_special_tokens=False).ids, dtype=self.id_type)
         return np.concatenate(each), np.array([len(i) for i in each], dtype=np.int64)
 
-    def _encode_known(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        joined = "".join(word + WORD_END for word in words)
+    def _encode_known(self, words: list[str], joined: str) -> tuple[np.ndarray, np.ndarray]:
+        """The same by merging pairs; ``joined`` holds the words with a mark after each."""
         if self.split_added.search(joined):
             return self._encode_with_added(words)
         if self.lowers:
@@ -146,7 +148,8 @@ class PairMerger:
         parts = [self.split_added.split(word) for word in words]
         owners = np.repeat(np.arange(len(words)), [len(p) for p in parts])
         flat = [part for p in parts for part in p]
-        ids, lengths = self._encode_known(["" if part in self.added else part for part in flat])
+        plain = ["" if part in self.added else part for part in flat]
+        ids, lengths = self._encode_known(plain, "".join([word + WORD_END for word in plain]))
         each = np.split(ids, np.cumsum(lengths)[:-1])
         each = [np.array([self.added[part]], dtype=self.id_type) if part in self.added else i for part, i in zip(flat, each)]
         return np.concatenate(each), np.bincount(owners, [len(i) for i in each], len(words)).astype(np.int64)
