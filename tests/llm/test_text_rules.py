@@ -1,6 +1,8 @@
 """Quality rules, language identification, licence scans, URL filters and page texts."""
 
+import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -110,6 +112,49 @@ def test_links_with_two_parameters(spark):
     assert [r["target"] for r in links] == ["b.net/?a=1&b=2"] * 4
 
 
+def test_links_follow_the_url_standard(spark):
+    # Made-up links on the page http://h.net/a/b?q=1, and where browsers would go.
+    cases = {"../c": "h.net/c", "c/./d": "h.net/a/c/d", "?x=1": "h.net/a/b?x=1", "../../../e/": "h.net/e/", "..": "h.net/", "/f/../g": "h.net/g",
+             " https://H.net/a/%20#part ": "h.net/a/%20", "#part": None, "mailto:a@b.c": None, "it's": "h.net/a/it's"}
+    html = {link: f'<LINK data-href="/no" title="rel=x" rel="Canonical alternate" href="{link}"/>' for link in cases}
+    html |= {"comment": '<!-- <link rel=canonical href=/no> --><!--><link rel=canonical href=/yes>', "script": "<script>'<link rel=canonical href=/no>'",
+             "refresh": "<meta http-equiv=refresh content='0;URL=\"/r\"'>", "reload": "<meta http-equiv=refresh content=30>",
+             "base": "<base href=/x/y><link rel=canonical href=z>", "other": "<link rel=icon href=/no><linked rel=canonical href=/no>",
+             "unquoted": "<link title=it's rel=canonical href=/u>"}
+    expected = cases | {"comment": "h.net/yes", "refresh": "h.net/r", "base": "h.net/x/z", "unquoted": "h.net/u"}
+    pages = spark.createDataFrame([(f"http://h.net/a/b?n={name}", text) for name, text in enumerate(html.values())], "url string, html string")
+    found = {int(r["page"].partition("=")[2]): r["target"] for r in url_filters.page_links(pages).collect()}
+    assert found == {k: expected[name] for k, name in enumerate(html) if expected.get(name)}
+
+
+def test_long_pages_take_proportional_time(spark):
+    # Made-up pages that repeat an unfinished piece of markup.
+    pieces = ["<link ", "<!--", "<script ", "<link rel", "<meta a=\"", "a" * 9, "<link a='b=\"", "<base =", "\n", "<meta " + "c" * 9]
+    pages = spark.createDataFrame([("http://h.net/", piece * (2_000_000 // len(piece))) for piece in pieces], "url string, html string")
+    start = time.monotonic()
+    assert not url_filters.page_links(pages).count()
+    assert time.monotonic() - start < 20
+
+
+def test_verdicts_on_random_links(spark):
+    draw = random.Random(5)
+    rows = [(k, f"http://{draw.choice(['a.x', 'b.x', 'c.y', 'n.z'])}/{k}") for k in range(400)]
+    # A long chain, a page that many others name, and links between random pages.
+    pairs = [(k, k + 1) for k in range(60)] + [(k, 70) for k in range(71, 120)] + [(draw.randrange(120, 400), draw.randrange(120, 400)) for _ in range(150)]
+    links = [(rows[a][1][7:], rows[b][1][7:]) for a, b in pairs] + [(None, "a.x/1"), ("gone.z/", "gone.z/")]
+    rules = {"a.x": "block", "y": "allow"}
+    group = list(range(400))
+    for a, b in pairs:
+        group = [group[a] if g == group[b] else g for g in group]
+    own = [next((v for host, v in rules.items() if url[7:].split("/")[0].endswith(host)), None) for _, url in rows]
+    passed = [{own[j] for j in range(400) if group[j] == group[k]} for k in range(400)]
+    expected = {k: own[k] or ("block" if "allow" not in passed[k] and "block" in passed[k] else "allow") for k in range(400)}
+    found = url_filters.judge_urls(spark.createDataFrame(rows, "page_id int, url string"),
+                                   spark.createDataFrame([(h, "/", v) for h, v in rules.items()], "host string, path string, verdict string"),
+                                   spark.createDataFrame(links, "page string, target string")).collect()
+    assert {r["page_id"]: r["verdict"] for r in found} == expected and len(found) == 400
+
+
 # Made-up pages of one site without an article element.
 PAGE = """<html><head><title>T</title><script>if (a<b) "</p>"</script></head><body><header><p>Site</p></header><nav><ul><li>a</ul></nav>
 <div class="box wide"><h1>{0} &amp; line</h1><p>One <i>{0}</i>
