@@ -86,6 +86,29 @@ def test_key_phrase_settles_the_label(spark):
         "mpl": [("mpl", 3)], "gpl": [("gpl", 1)], "cc-by": [("cc-by", 1)], "agpl": [("agpl", 0)]}
 
 
+def test_conditions_of_creative_commons_licences(spark):
+    # Made-up notices, and a sentence about letters.
+    texts = {"Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc", "Creative Commons Attribution-ShareAlike 3.0": "cc-by-sa",
+             "Creative Commons Attribution-Noncommercial-Share Alike": "cc-by-nc-sa", "Creative Commons Attribution-NoDerivatives": "cc-by-nd",
+             "https://creativecommons.org/licenses/by-nc-nd/4.0/": "cc-by-nc-nd", "CC BY-SA 4.0": "cc-by-sa", "CC-BY 4.0": "cc-by",
+             "CC BY-NC-SA": "cc-by-nc,cc-by-nc-sa", "Cc by mail": "", "Creative Commons Attribution": "cc-by"}
+    rows = licenses.scan_licenses(spark.createDataFrame([(t, t) for t in texts], "doc_id string, text string")).collect()
+    assert {r["doc_id"]: ",".join(sorted({p["label"] for p in r["places"]})) for r in rows} == texts
+
+
+def test_rare_words_tell_passages_apart(spark):
+    # Made-up texts that begin like a licence; the first goes on like it, with other words in between, the second doesn't.
+    texts = ["Permission is hereby granted, free of charge, to every person obtaining a copy of this software and its documentation files",
+             "Permission is hereby granted, free of charge, for visitors to walk in the gardens until the evening bell rings on Sunday"]
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {r["doc_id"]: [p["label"] for p in r["places"]] for r in rows} == {0: ["mit"], 1: []}
+
+
+def test_no_licence_words(spark):
+    rows = licenses.scan_licenses(spark.createDataFrame([(1, "Guten Tag"), (2, None)], "doc_id int, text string")).collect()
+    assert {(r["doc_id"], r["n_words"], len(r["places"])) for r in rows} == {(1, 2, 0), (2, 0, 0)}
+
+
 def test_url_verdicts(spark):
     # Made-up pages that redirect or name a canonical page.
     to = '<link href="{}" rel=canonical>'.format
