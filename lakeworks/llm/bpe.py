@@ -86,14 +86,16 @@ class PairMerger:
         self.size = max([*vocabulary.values(), *self.added.values()]) + 1
         # A pair of ids makes one key; for vocabularies of up to 65,535 tokens, 32 bits hold it.
         self.id_type = np.uint32 if self.size < 1 << 16 else np.uint64
-        self.of_byte = np.array([vocabulary[s] for s in symbols], dtype=self.id_type)
-        self.of_last_byte = np.array([vocabulary[s + suffix] for s in symbols], dtype=self.id_type)
+        # From 256 on stand the bytes that end a piece.
+        self.of_byte = np.array([vocabulary[s + end] for end in ("", suffix) for s in symbols], dtype=self.id_type)
         keys = np.array([vocabulary[a] * self.size + vocabulary[b] for a, b in pairs], dtype=self.id_type)
         order = np.argsort(keys)
         # After the sorted pairs stands one that no two symbols make: it has no rank.
         self.keys = np.append(keys[order], np.iinfo(self.id_type).max)
         self.ranks = np.append(order, NO_RANK).astype(np.int32)
         self.merged = np.array([vocabulary[a + b] for a, b in pairs], dtype=self.id_type)[order]
+        # Every word starts as bytes, so their pairs are searched for once.
+        self.byte_rules = self._rules(self.of_byte[:, None], self.of_byte).astype(np.int32)
 
         byte_of = {s: byte for byte, s in enumerate(symbols)}
         spelled = [b""] * self.size
@@ -136,11 +138,12 @@ class PairMerger:
         visible = data < 0xFE
         piece, word = np.cumsum(data == 0xFF), np.cumsum(data == 0xFE)
         data, piece, word = data[visible], piece[visible], word[visible]
-        symbols, last = self.of_byte[data], np.flatnonzero(np.diff(piece, append=-1))
-        symbols[last] = self.of_last_byte[data[last]]
+        last = np.flatnonzero(np.diff(piece, append=-1))
+        data = data.astype(np.int32)
+        data[last] += 256
         word_of_piece = np.zeros(piece[-1] + 1 if len(piece) else 0, dtype=np.int64)
         word_of_piece[piece[last]] = word[last]
-        ids, piece = self.merge(symbols, piece)
+        ids, piece = self.merge(data, piece)
         return ids, np.bincount(word_of_piece[piece], minlength=len(words))
 
     def _encode_with_added(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -160,12 +163,14 @@ class PairMerger:
         at = np.searchsorted(self.keys, pair)
         return np.where(self.keys[at] == pair, at, len(self.keys) - 1)
 
-    def merge(self, symbols: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge the pairs of all pieces until none is left; ``piece`` numbers each symbol's piece, ascending."""
+    def merge(self, data: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge the pairs of all pieces until none is left; ``piece`` numbers each byte's piece, ascending.
+
+        The last byte of each piece is given plus 256.
+        """
         none = len(self.keys) - 1
-        rule = np.full(len(symbols), none)
-        inner = np.flatnonzero(piece[1:] == piece[:-1])
-        rule[inner] = self._rules(symbols[inner], symbols[inner + 1])
+        symbols, rule = self.of_byte[data], np.full(len(data), none, dtype=np.int32)
+        rule[:-1] = np.where(data[:-1] < 256, self.byte_rules[data[:-1], data[1:]], none)
         done = []
         while len(symbols):
             starts = np.flatnonzero(np.r_[True, piece[1:] != piece[:-1]])
@@ -207,24 +212,35 @@ class WordTable(dict):
 
     A text's words are cut before each space that a visible character follows, where no token can reach across.
     The first word of a text, which has no space before it, is held as a tuple. Once the words seen have
-    ``chars_kept`` characters, the table starts anew, so its memory is bounded.
+    ``chars_kept`` characters, only the most used ones stay, so the table's memory is bounded.
     """
 
     def __init__(self, vocabulary: PairMerger, chars_kept: int = CHARS_KEPT):
         super().__init__()
         self.vocabulary, self.chars_kept = vocabulary, chars_kept
-        self._forget()
+        self.new = []
+        self.ids = np.zeros(0, dtype=np.uint32)
+        # For each word: where its ids start, their number, its characters, and how often it was seen.
+        self.starts = self.lengths = self.chars = self.uses = np.zeros(0, dtype=np.int64)
 
     def __missing__(self, word):
         self.new.append(word)
         self[word] = number = len(self)
         return number
 
-    def _forget(self) -> None:
+    def _forget_rare(self) -> None:
+        """Keep repeated words only, the most used first, up to half of the characters allowed."""
+        order = np.argsort(-self.uses, kind="stable")
+        fits = (np.cumsum(self.chars[order]) <= self.chars_kept // 2) & (self.uses[order] > 1)
+        kept = np.sort(order[fits])
+        words = list(self)
         self.clear()
-        self.new, self.chars = [], 0
-        self.ids = np.zeros(0, dtype=np.uint32)
-        self.starts = self.lengths = np.zeros(0, dtype=np.int64)
+        self.update((words[k], number) for number, k in enumerate(kept.tolist()))
+        self.ids = gather(self.ids, self.starts[kept], self.lengths[kept])
+        self.lengths, self.chars = self.lengths[kept], self.chars[kept]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        # Halved, so that words that were common only once give way in time.
+        self.uses = self.uses[kept] // 2
 
     def _learn(self) -> None:
         words = [w[0] if isinstance(w, tuple) else " " + w for w in self.new]
@@ -233,7 +249,8 @@ class WordTable(dict):
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
-        self.chars += sum(map(len, words))
+        self.chars = np.concatenate([self.chars, np.fromiter(map(len, words), dtype=np.int64, count=len(words))])
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), dtype=np.int64)])
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The token ids of each text, as unsigned 32-bit integers."""
@@ -253,8 +270,10 @@ class WordTable(dict):
             self._learn()
         for numbers in waiting:
             yield gather(self.ids, self.starts[numbers], self.lengths[numbers])
-        if self.chars > self.chars_kept:
-            self._forget()
+        if waiting:
+            self.uses += np.bincount(np.concatenate(waiting), minlength=len(self.uses))
+        if self.chars.sum() > self.chars_kept:
+            self._forget_rare()
 
 
 @cache

@@ -27,14 +27,16 @@ def pack_ids(numbers: np.ndarray) -> tuple[bytes, bytes]:
     codes = np.zeros(-(-len(numbers) // 4) * 4, dtype=np.uint8)
     codes[:len(numbers)] = lengths - 1
     control = (codes.reshape(-1, 4) << np.arange(0, 8, 2, dtype=np.uint8)).sum(axis=1, dtype=np.uint8)
-    return control.tobytes(), octets[np.arange(4) < lengths[:, None]].tobytes()
+    longest = lengths.max(initial=1)
+    return control.tobytes(), octets[:, :longest][np.arange(longest) < lengths[:, None]].tobytes()
 
 
 def unpack_ids(control: bytes, data: bytes, n: int) -> np.ndarray:
     """The ``n`` numbers that ``pack_ids`` stored."""
     lengths = LENGTHS[np.frombuffer(control, dtype=np.uint8)].ravel()[:n]
     octets = np.zeros((n, 4), dtype=np.uint8)
-    octets[np.arange(4) < lengths[:, None]] = np.frombuffer(data, dtype=np.uint8)
+    longest = lengths.max(initial=1)
+    octets[:, :longest][np.arange(longest) < lengths[:, None]] = np.frombuffer(data, dtype=np.uint8)
     return octets.view("<u4").ravel()
 
 
