@@ -1,4 +1,5 @@
 import io
+import os
 import json
 from collections import Counter
 import zipfile
@@ -78,6 +79,40 @@ def test_enrich_calls_once_per_key(spark):
     assert out[4].attempts == 1
 
 
+def test_long_waits_leave_the_task(spark, scratch):
+    log, waits = os.path.join(scratch, "calls"), os.path.join(scratch, "waits")
+
+    # A made-up service: key 1 asks for an hour, key 2 for a day, key 3 for a second, key 4 always fails.
+    def transport(url):
+        with open(log, "a+") as calls:
+            calls.seek(0)
+            earlier = calls.read().split().count(url)
+            calls.write(url + "\n")
+        pause = {"1": 3600, "2": 86400, "3": 1}.get(url)
+        if url == "4" or pause and not earlier:
+            return 429, {"Retry-After": str(pause or 7200)}, ""
+        return 200, {}, f"page {url}"
+
+    def sleep(seconds):
+        with open(waits, "a") as slept:
+            slept.write(f"{os.getpid() == driver} {round(seconds / 600)}\n")
+
+    driver = os.getpid()
+    df = spark.createDataFrame([(r, str(k) if k else None) for r, k in enumerate([1, 2, 3, 4, 5, 5, 0])], "r int, k string")
+    found = enrich.enrich_by_key(df, "k", "{key}", transport, partitions=2, max_retries=3, concurrency=1, sleep=sleep)
+    assert sorted((r["r"], r["status"], r["response"], r["attempts"]) for r in found.collect() if r["k"]) == [
+        (0, 200, "page 1", 2), (1, 200, "page 2", 2), (2, 200, "page 3", 2), (3, 429, None, 3), (4, 200, "page 5", 1),
+        (5, 200, "page 5", 1)]
+    with open(log) as calls:
+        assert sorted(calls.read().split()) == ["1", "1", "2", "2", "3", "3", "4", "4", "4", "5"]
+    with open(waits) as slept:
+        lines = slept.read().splitlines()
+    # Only the wait of a second was spent in a task.
+    assert [line for line in lines if line.startswith("False")] == ["False 0"]
+    assert lines.count("True 6") == 1 and len(lines) > 2
+    assert enrich.enrich_by_key(df.limit(0), "k", "{key}", transport, sleep=sleep).count() == 0
+
+
 def test_docx_and_xlsx_extractors():
     # Minimal made-up documents.
     buf = io.BytesIO()
