@@ -196,9 +196,9 @@ def approximate_nearest_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One embedding per labelled sample text (offline TF-IDF encoder fitted on the samples)."""
+    """One embedding per labelled sample text (dense vectors learned from the samples)."""
     samples = read_table(spark, data_dir, "labelled_emails")
-    encoder = retrieval.HashedTfidfEncoder().fit(samples, "text")
+    encoder = retrieval.LearnedEncoder().fit(samples, "text")
     return encoder.transform(samples, "text").select("file_name", "embedding")
 
 
