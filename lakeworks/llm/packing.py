@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from base64 import b64decode
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -18,7 +19,7 @@ import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window, functions as F
 
-from lakeworks.llm.bpe import PIECES, PairMerger, WordTable, as_bytes, byte_symbols, ship_tokenizer
+from lakeworks.llm.bpe import CHARS_AT_ONCE, PIECES, PairMerger, WordTable, as_bytes, byte_symbols, ship_tokenizer
 from lakeworks.llm.storage import stored
 
 # The number of the one token of the byte-level vocabulary that texts may name but that no merge makes.
@@ -132,6 +133,13 @@ def encode(text: str, path: str) -> np.ndarray:
         return next(long_run_table(path).encode([text]))
 
 
+def in_steps(texts: pd.Series, chars: int = CHARS_AT_ONCE) -> Iterator[pd.Series]:
+    """``texts`` in order, in slices of about ``chars`` characters, so that only one slice's results are held at a time."""
+    before = texts.str.len().cumsum().shift(fill_value=0)
+    for _, some in texts.groupby(before.to_numpy(dtype="int64") // chars, sort=False):
+        yield some
+
+
 def token_pieces(docs: DataFrame, ranks_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
                  capacity: int = 1024) -> DataFrame:
     """Every document's token ids with ``end_id`` after them, cut every ``capacity`` tokens.
@@ -149,9 +157,11 @@ def token_pieces(docs: DataFrame, ranks_file: str, end_id: int, id_col: str = "d
         return [data[at:at + step] for at in range(0, len(data), step)]
 
     @F.pandas_udf("doc_tokens long, pieces array<binary>")
-    def encoded(texts: pd.Series) -> pd.DataFrame:
-        pieces = [cut(encode(t, name)) for t in texts]
-        return pd.DataFrame({"doc_tokens": [sum(map(len, p)) // 4 for p in pieces], "pieces": pieces})
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            for some in in_steps(texts):
+                pieces = [cut(encode(t, name)) for t in some]
+                yield pd.DataFrame({"doc_tokens": [sum(map(len, p)) // 4 for p in pieces], "pieces": pieces})
 
     rows = docs.select(id_col, encoded(F.coalesce(text_col, F.lit(""))).alias("doc")).select(
         id_col, "doc.doc_tokens", F.posexplode("doc.pieces").alias("piece", "ids"))

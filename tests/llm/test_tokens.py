@@ -6,6 +6,7 @@ import time
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, strategies as st
 from tokenizers import Tokenizer
@@ -100,6 +101,14 @@ def test_sequences_hold_the_ids_of_all_documents(docs, tokenizer_dir, monkeypatc
     assert found == {doc_id: [*ids, 0] for doc_id, ids in expected}
 
 
+def test_ids_are_made_for_few_texts_at_a_time():
+    texts = pd.Series(["a" * 300] * 1_000 + ["b" * 5_000, ""] + ["c"] * 10, index=range(5, 1_017))
+    steps = list(packing.in_steps(texts, chars=1_000))
+    assert pd.concat(steps).equals(texts)
+    assert all(some.str.len().iloc[:-1].sum() <= 1_000 for some in steps) and len(steps) < 400
+    assert not list(packing.in_steps(texts[:0]))
+
+
 def test_very_long_white_space(spark, tokenizer_dir):
     # Made-up texts with two million spaces, at the end and before a word.
     docs = spark.createDataFrame([(1, "It's 漢字<|endoftext|>" + " " * 2_000_000), (2, "a\n" + " " * 2_000_000 + "the end")], "doc_id long, text string")
