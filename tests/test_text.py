@@ -1,3 +1,5 @@
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -163,6 +165,13 @@ def test_hashed_search_path_recall(spark, mid_dir):
     assert all(r.distance >= truth[(r.query_id, 1)] - 1e-9 for r in approx)
 
 
+def test_vectors_of_a_group_meet_in_one_block(spark):
+    x = np.random.default_rng(6).normal(size=(20_000, 8)).astype(np.float32)
+    rows = spark.createDataFrame(pd.DataFrame({"_id": range(len(x)), "_vec": list(x), "g": 0}))
+    # Each block of candidates gives the best two, so more rows would mean that the queries were copied.
+    assert retrieval.blocked_topk(rows, 2, ["g"]).count() == 2 * len(x)
+
+
 def test_approximate_recall_of_a_large_table(spark):
     # Random vectors are the hardest case: no neighbour is much closer than the others.
     import numpy as np
