@@ -23,6 +23,7 @@ from lakeworks.operators.tables import quote_name
 MAX_FILE_BYTES = 128 << 20
 BATCHES_PER_MERGE = 8
 FILLED = 0.8  # part of the largest file size that files are planned to have
+ROW_GROUP_BYTES = 32 << 20  # a large file is read by several tasks
 PARTS = T.StructType().add("_kind", "string").add("_first", "long").add("_last", "long")
 
 
@@ -77,7 +78,7 @@ class FoldedTable:
     def _write(self, rows: DataFrame, kind: str, first: int, last: int, files: int | None = None) -> None:
         rows = rows.repartition(files) if files else rows.hint("rebalance")
         part = self._part(kind, first, last)
-        rows.write.mode("overwrite").parquet(part)
+        rows.write.mode("overwrite").option("parquet.block.size", ROW_GROUP_BYTES).parquet(part)
         self._made.add(part)
 
     def _bytes(self, kind: str, first: int, last: int) -> int:
@@ -125,22 +126,32 @@ class FoldedTable:
         while state.last - state.merged >= state.per_merge:
             state = self._merge(state)
 
-    def _merge(self, state: State) -> State:
-        # Always the same batches, so that a merge that failed is repeated in the same place.
-        until = state.merged + state.per_merge
+    def settle(self) -> None:
+        """Merge the batches that still wait if they have many files, as large batches do; for when the stream pauses."""
+        state = self.state()
+        waiting = (self._hadoop_path(self._part("batch", b, b)) for b in range(state.merged + 1, state.last + 1))
+        files = sum(f.getPath().getName().endswith(".parquet") for part in waiting for f in self._files.listStatus(part))
+        if files > state.per_merge:
+            self._merge(state, state.last)
+
+    def _merge(self, state: State, pause: int | None = None) -> State:
+        # Always the same batches, so that a merge that failed is repeated in the same place. At a pause they may be
+        # others the next time, so that part stays open: what is left of a failed merge is then never read.
+        until = state.merged + state.per_merge if pause is None else pause
         first = state.closed + 1
         sources = [("batch", b, b) for b in range(state.merged + 1, until + 1)]
         if state.merged > state.closed:
             sources.append(("open", first, state.merged))
         size = sum(self._bytes(*s) for s in sources)
-        if self.key:
+        closing = False
+        if self.key and pause is None:
             base = ("closed", 0, state.closed)
             closing = 4 * size >= self._bytes(*base)
             if closing:
                 sources.append(base)
                 size, first = size + self._bytes(*base), 0
         files = max(1, -int(-size // (FILLED * state.max_file_bytes)))
-        if not self.key:
+        if not self.key and pause is None:
             closing = size >= 0.55 * state.max_file_bytes * files
         rows = self._rows(" OR ".join(f"(_kind = '{k}' AND _first = {a} AND _last = {b})" for k, a, b in sources))
         self._write(self._current(rows.select(*self._columns)), "closed" if closing else "open", first, until, files)

@@ -226,6 +226,8 @@ def stream_append(stream: DataFrame, table: str, checkpoint: str,
         rows.publish(table)
 
     run_available(stream, write, checkpoint)
+    rows.settle()
+    rows.publish(table)
     return rows
 
 

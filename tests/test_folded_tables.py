@@ -93,3 +93,25 @@ def test_stream_with_many_batches(spark, tmp_path):
         stream = ingest.read_table_stream(spark, folder, spark.read.parquet(folder).schema, max_files_per_trigger=1)
         folded = ingest.stream_append(stream, name, checkpoint)
         assert spark.table(name).count() == 40 and len(live_files(folded)) <= 8
+
+
+@pytest.mark.parametrize("key", [None, "k"])
+def test_large_last_batches_end_in_few_files(spark, key):
+    folder, checkpoint = run_dir(spark, "large-in"), run_dir(spark, "large-checkpoint")
+    name, expected = f"{run_namespace(spark, 'large')}.rows", []
+    # Without joining of small partitions each batch gets as many files as a large one.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for run in range(3):
+            for k in range(3):
+                rows = [(100 * (3 * run + k) + i, "v", i) for i in range(100)]
+                expected += rows
+                spark.createDataFrame(rows, KIND).coalesce(1).write.mode("append").parquet(folder)
+            stream = ingest.read_table_stream(spark, folder, spark.createDataFrame([], KIND).schema, max_files_per_trigger=1)
+            append = ingest.stream_upsert if key else ingest.stream_append
+            folded = append(stream, name, checkpoint, *([key, "n"] if key else []))
+            assert held(folded.read()) == held(spark.table(name)) == sorted(expected)
+            stored = spark.read.parquet(folded.path).where(folded._condition())
+            assert stored.select("_metadata.file_path").distinct().count() <= 10
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
